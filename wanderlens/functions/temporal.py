@@ -46,9 +46,10 @@ def weekday_name(date: Column | str, shift_days: int = 0) -> Column:
     Computed from the day number (1970-01-01 was a Thursday), so it is
     independent of the session time zone.
     """
-    idx = F.pmod(F.unix_date(_col(date)) + F.lit(3 + shift_days), F.lit(7))
+    date = _col(date)
+    idx = F.pmod(F.unix_date(date) + F.lit(3 + shift_days), F.lit(7))
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, (idx + 1).cast("int"))
+    return F.when(date.isNotNull(), F.element_at(names, (idx + 1).cast("int")))
 
 
 def ntz_epoch_seconds(ts: Column | str) -> Column:
