@@ -61,3 +61,9 @@ def ntz_epoch_seconds(ts: Column | str) -> Column:
         + F.minute(ts) * F.lit(60)
         + F.second(ts)
     )
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A zone-less time truncated to the hour, without the session time zone."""
+    ts = _col(ts)
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))

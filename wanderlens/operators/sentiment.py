@@ -89,6 +89,7 @@ def score_posts(
     pol = F.coalesce(F.col("polarity"), F.lit(0))
     aggs = [F.any_value(c).alias(c) for c in carry]
     aggs.append(F.sum(pol).cast("int").alias("score"))
+    aggs.append(F.count(F.col("polarity")).alias("n_matches"))
     if with_matches:
         item = F.struct("pos", "token")
         aggs.append(F.array_sort(F.collect_list(F.when(F.col("polarity") == 1, item))).alias("_pos"))

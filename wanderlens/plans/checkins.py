@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import valid_point
-from wanderlens.functions.temporal import local_time, weekday_name
+from wanderlens.functions.temporal import local_time, ntz_epoch_seconds, weekday_name
 from wanderlens.operators import counts, sessions
 from wanderlens.operators.dedupe import dedupe_checkins as _dedupe_checkins
 from wanderlens.operators.nearest import approx_assign_nearest_city, assign_nearest_city
@@ -252,6 +252,8 @@ def city_moves(spark: SparkSession, folder: str) -> DataFrame:
         F.col("prev_city").isNotNull()
         & ~(F.col("prev_city").eqNullSafe(F.col("city")) & F.col("prev_country").eqNullSafe(F.col("country")))
     ).select(
+        "session_id",
+        "utc_time",
         F.col("prev_city").alias("from_city"),
         F.col("prev_country").alias("from_country"),
         F.col("city").alias("to_city"),
@@ -265,4 +267,75 @@ def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def city_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of (city, country) nodes over the weighted graph of moves between cities."""
+    from wanderlens.operators.graph import pagerank
+    from wanderlens.session import shared_dir
+
+    shared_dir(spark)
+    moves = city_transitions(spark, folder).select(
+        F.struct(F.col("from_city").alias("city"), F.col("from_country").alias("country")).alias("src"),
+        F.struct(F.col("to_city").alias("city"), F.col("to_country").alias("country")).alias("dst"),
+        F.col("n_moves").cast("double").alias("weight"),
+    )
+    return pagerank(moves).select(F.col("node.city").alias("city"), F.col("node.country").alias("country"), "score")
+
+
+def upsert_located_checkins(spark: SparkSession, folder: str, interval_days: int = 30) -> DataFrame:
+    """Merge the check-ins in consecutive received_at intervals into a located table.
+
+    The intervals are ``interval_days`` long from the earliest arrival; the
+    stored table and the interval log live in a new folder under the
+    session's checkpoint folder.
+    """
+    import datetime as dt
+
+    from wanderlens.operators.upsert import upsert_intervals
+    from wanderlens.session import run_folder
+
+    checkins = read_checkins(spark, folder)
+    span = checkins.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    if span["lo"] is None:
+        bounds = []
+    else:
+        step = dt.timedelta(days=interval_days)
+        bounds = [span["lo"]]
+        while bounds[-1] <= span["hi"]:
+            bounds.append(bounds[-1] + step)
+    return upsert_intervals(spark, checkins, read_cities(spark, folder), bounds, run_folder(spark, "upsert"))
+
+
+def checkin_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of dense 0.1-degree cells of check-ins, largest first."""
+    from wanderlens.operators.hotspots import checkin_hotspots as hotspots
+    from wanderlens.session import shared_dir
+
+    shared_dir(spark)
+    return hotspots(read_checkins(spark, folder))
+
+
+def next_city_moves(spark: SparkSession, folder: str, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """City moves split by time: the earliest ``train_fraction`` to learn from, the rest to test on."""
+    moves = city_moves(spark, folder).withColumn("_t", ntz_epoch_seconds("utc_time"))
+    cut = moves.approxQuantile("_t", [train_fraction], 0.001)
+    cut = cut[0] if cut else 0
+    return moves.where(F.col("_t") <= cut).drop("_t"), moves.where(F.col("_t") > cut).drop("_t")
+
+
+def next_city_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin city, the most likely next city learnt from earlier session moves."""
+    from wanderlens.operators.learn import next_city_model
+
+    train, _ = next_city_moves(spark, folder)
+    model = next_city_model(train).where(F.col("rank") == 1)
+    return model.select(
+        "from_city",
+        "from_country",
+        F.col("to_city").alias("next_city"),
+        F.col("to_country").alias("next_country"),
+        "n_moves",
+        "probability",
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"CHECKIN_COLUMNS"}]

@@ -156,4 +156,18 @@ def top_unmatched_tokens(spark: SparkSession, folder: str, k: int = 100) -> Data
     return top_k(counts, [F.desc("n_occurrences"), F.asc("token")], k).select("rank", "token", "n_occurrences")
 
 
+def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Polarity predicted by a text model for posts the word lists cannot score.
+
+    The model (hashed word counts, IDF, logistic regression) is trained on
+    posts with a non-zero lexicon polarity, from the words that are not in
+    the lexicon, and applied to the posts with no lexicon match.
+    """
+    from wanderlens.operators.learn import learned_polarity
+
+    scored = _scored(spark, folder, read_posts(spark, folder), ["text"])
+    predictions, _ = learned_polarity(scored, lexicon(spark, folder))
+    return predictions
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name != "POST_COLUMNS"]
