@@ -8,19 +8,30 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlens.functions.text import tokenize
+from wanderlens.operators.ranking import top_k
+
+
+# Emoticons, emoji and runs of '!' or '?': signals the word lists cannot see.
+SYMBOL_PATTERN = r"[:;]-?[()DPp]|[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}]|!+|\?+"
 
 
 def _features(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Tokens of each post minus the lexicon words, so the model learns from other words."""
-    tokens = posts.select("post_id", F.posexplode(tokenize("text")).alias("pos", "token"))
+    """Words of each post that are not lexicon entries, plus its symbols, as one bag."""
+    tokens = posts.select("post_id", F.explode(tokenize("text")).alias("token"))
     other = tokens.join(lexicon.select(F.col("word").alias("token")), "token", "left_anti")
-    bags = other.groupBy("post_id").agg(F.collect_list("token").alias("words"))
-    return posts.join(bags, "post_id", "left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
+    bags = other.groupBy("post_id").agg(F.collect_list("token").alias("_w"))
+    symbols = F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(SYMBOL_PATTERN), 0)
+    empty = F.array().cast("array<string>")
+    return posts.join(bags, "post_id", "left").withColumn(
+        "words", F.concat(F.coalesce("_w", empty), F.transform(symbols, lambda x: F.concat(F.lit("sym:"), x)))
+    ).drop("_w")
 
 
 def polarity_pipeline(num_features: int = 1 << 18) -> Pipeline:
@@ -36,6 +47,9 @@ def polarity_pipeline(num_features: int = 1 << 18) -> Pipeline:
 def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tuple[DataFrame, float]:
     """Train on posts the lexicon scores as positive or negative; predict the posts with no match.
 
+    The regularisation strength is chosen on a validation split of the
+    training posts, so a text without usable signal falls back to the prior.
+
     ``scored`` holds unique posts with ``post_id, text, score, polarity`` and
     ``n_matches``. Returns (predictions, held-out accuracy) where predictions
     are ``post_id, predicted_polarity, p_positive`` for posts without matches.
@@ -43,7 +57,17 @@ def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tu
     feats = _features(scored, lexicon)
     labelled = feats.where(F.col("polarity") != 0).withColumn("label", (F.col("polarity") > 0).cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = polarity_pipeline().fit(train)
+    pipeline = polarity_pipeline()
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0, 10.0]).build()
+    tuner = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        trainRatio=0.75,
+        seed=seed,
+    )
+    model = tuner.fit(train).bestModel
     judged = model.transform(test)
     acc = judged.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()["a"]
     unmatched = feats.where(F.col("n_matches") == 0)
@@ -61,21 +85,45 @@ def _positive_probability(col: str):
     return F.element_at(vector_to_array(F.col(col)), 2)
 
 
-def next_city_model(moves: DataFrame) -> DataFrame:
-    """First-order Markov model: per origin city, every next city with its probability and rank.
+def next_city_model(moves: DataFrame, smoothing: float = 2.0) -> DataFrame:
+    """Interpolated first-order Markov model of the next city, per origin city.
 
-    ``moves`` has ``from_city, from_country, to_city, to_country``. Rank 1 is
-    the prediction (most moves, ties by name). Grouping is per origin city,
-    whose rows are its distinct destinations.
+    score(to | from) = (n(from, to) + a * p(to)) / (n(from) + a), where p is
+    the overall share of moves into ``to`` and a is ``smoothing``: origins
+    with many moves follow their own counts, rare ones fall back to overall
+    popularity. The best destination of an origin is one it was seen moving
+    to, or else the most popular destination other than itself, so the
+    candidates are its observed destinations plus the two most popular
+    destinations overall - an exact argmax, not a cap. Rank 1 is the
+    prediction; ties go to the destination name.
     """
-    pairs = moves.groupBy("from_city", "from_country", "to_city", "to_country").agg(F.count(F.lit(1)).alias("n_moves"))
+    keys = ["from_city", "from_country", "to_city", "to_country"]
+    pairs = moves.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_moves"))
+    dest = pairs.groupBy("to_city", "to_country").agg(F.sum("n_moves").alias("n_to"))
+    total = dest.agg(F.sum("n_to").alias("n_all"))
+    popular = top_k(dest, [F.desc("n_to"), F.asc("to_city"), F.asc("to_country")], 2).drop("rank")
+    origins = pairs.groupBy("from_city", "from_country").agg(F.sum("n_moves").alias("n_from"))
+    fallback = (
+        origins.crossJoin(F.broadcast(popular.select("to_city", "to_country")))
+        .where(~((F.col("to_city") == F.col("from_city")) & (F.col("to_country") == F.col("from_country"))))
+        .select(*keys, F.lit(0).cast("bigint").alias("n_moves"))
+    )
+    cands = (
+        pairs.unionByName(fallback)
+        .groupBy(*keys)
+        .agg(F.max("n_moves").alias("n_moves"))
+        .join(origins, ["from_city", "from_country"])
+        .join(dest, ["to_city", "to_country"])
+        .crossJoin(total)
+    )
+    a = F.lit(float(smoothing))
+    score = (F.col("n_moves") + a * F.col("n_to") / F.col("n_all")) / (F.col("n_from") + a)
     origin = Window.partitionBy("from_city", "from_country")
-    return pairs.select(
-        "*",
-        (F.col("n_moves") / F.sum("n_moves").over(origin)).alias("probability"),
-        F.row_number()
-        .over(origin.orderBy(F.desc("n_moves"), F.asc("to_city"), F.asc("to_country")))
-        .alias("rank"),
+    return cands.select(
+        *keys,
+        "n_moves",
+        score.alias("probability"),
+        F.row_number().over(origin.orderBy(F.desc(score), F.asc("to_city"), F.asc("to_country"))).alias("rank"),
     )
 
 
@@ -88,3 +136,23 @@ def predict_next_city(model: DataFrame, moves: DataFrame) -> DataFrame:
         "correct",
         F.coalesce((F.col("pred_city") == F.col("to_city")) & (F.col("pred_country") == F.col("to_country")), F.lit(False)),
     )
+
+
+SMOOTHING_GRID = (0.0, 2.0, 8.0, 32.0, 128.0, 1e9)
+
+
+def accuracy(model: DataFrame, moves: DataFrame) -> float:
+    acc = predict_next_city(model, moves).agg(F.avg(F.col("correct").cast("double")).alias("a")).first()["a"]
+    return float(acc) if acc is not None else 0.0
+
+
+def fit_next_city(moves: DataFrame, time_col: str = "_t", holdout: float = 0.2, grid=SMOOTHING_GRID) -> tuple[DataFrame, float]:
+    """Choose the smoothing on the latest ``holdout`` share of ``moves`` by time, then fit on all of them.
+
+    Returns (model, chosen smoothing).
+    """
+    cut = moves.approxQuantile(time_col, [1 - holdout], 0.001)
+    fit = moves.where(F.col(time_col) <= cut[0]) if cut else moves
+    check = moves.where(F.col(time_col) > cut[0]) if cut else moves.limit(0)
+    best = max(grid, key=lambda a: (accuracy(next_city_model(fit, a), check), a))
+    return next_city_model(moves, best), best

@@ -319,15 +319,21 @@ def next_city_moves(spark: SparkSession, folder: str, train_fraction: float = 0.
     moves = city_moves(spark, folder).withColumn("_t", ntz_epoch_seconds("utc_time"))
     cut = moves.approxQuantile("_t", [train_fraction], 0.001)
     cut = cut[0] if cut else 0
-    return moves.where(F.col("_t") <= cut).drop("_t"), moves.where(F.col("_t") > cut).drop("_t")
+    return moves.where(F.col("_t") <= cut), moves.where(F.col("_t") > cut)
 
 
 def next_city_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Per origin city, the most likely next city learnt from earlier session moves."""
-    from wanderlens.operators.learn import next_city_model
+    """Per origin city, the most likely next city learnt from earlier session moves.
+
+    The model is fitted on the earliest 80% of moves by time, with its
+    smoothing chosen on the latest part of those; the remaining 20% are
+    left for measuring accuracy.
+    """
+    from wanderlens.operators.learn import fit_next_city
 
     train, _ = next_city_moves(spark, folder)
-    model = next_city_model(train).where(F.col("rank") == 1)
+    model, _ = fit_next_city(train)
+    model = model.where(F.col("rank") == 1)
     return model.select(
         "from_city",
         "from_country",

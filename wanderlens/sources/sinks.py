@@ -60,25 +60,23 @@ def write_city_sentiment(totals: DataFrame, path: str) -> None:
 
 
 def write_session_lines(ranked: DataFrame, checkins: DataFrame, path: str) -> None:
-    """One line per ranked session, '[row, row, ...]', rows tab-separated, in path order.
-
-    The session's rows are never gathered into one value: every check-in row
-    is written as its own record with an empty record separator, carrying the
-    opening bracket, the ', ' separator or the closing bracket and newline
-    itself, and a global sort by (rank, path order) lays the records of a
-    session next to each other. The ranked table is small (a top-k) and is
-    broadcast.
+    """One line per ranked session, '[row, row, ...]' in path order, rows tab-separated, one file.
+
+    A session line is built in two levels so no task orders a whole session:
+    rows are first joined into chunk strings per (session, hour of
+    utc_time), in parallel, and each session's line is then the ordered join
+    of its chunks. The ranked table is a top-k and is broadcast.
     """
+    from wanderlens.operators.paths import hour_bucket
+
     members = checkins.join(F.broadcast(ranked.select("session_id", "rank")), "session_id")
-    order = [F.col("utc_time").isNull(), F.col("utc_time"), F.col("seq")]
-    key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
-    ends = members.groupBy("session_id").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    row_text = tsv_line(checkins)
-    marked = members.join(F.broadcast(ends), "session_id").withColumn("_key", key)
-    text = F.concat(
-        F.when(F.col("_key") == F.col("_first"), F.lit("[")).otherwise(F.lit("")),
-        row_text,
-        F.when(F.col("_key") == F.col("_last"), F.lit("]\n")).otherwise(F.lit(", ")),
+    no_time = F.col("utc_time").isNull()
+    chunk = F.when(no_time, F.lit(None)).otherwise(hour_bucket("utc_time"))
+    item = F.struct(no_time.alias("_n"), F.col("utc_time").alias("_t"), F.col("seq").alias("_s"), tsv_line(checkins).alias("_v"))
+    chunks = members.groupBy("session_id", "rank", chunk.alias("_c")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["_v"]), ", ").alias("_text")
     )
-    lines = marked.orderBy("rank", *order).select(text.alias("value"))
-    lines.coalesce(1).write.mode("overwrite").option("lineSep", "").text(path)
+    piece = F.struct(F.col("_c").isNull().alias("_n"), F.col("_c").alias("_c"), F.col("_text").alias("_text"))
+    lines = chunks.groupBy("session_id", "rank").agg(F.array_sort(F.collect_list(piece)).alias("_p"))
+    text = F.concat(F.lit("["), F.array_join(F.transform("_p", lambda x: x["_text"]), ", "), F.lit("]"))
+    write_text(lines.orderBy("rank").select(text.alias("value")), path, single_file=True)
