@@ -121,13 +121,14 @@ def city_candidates(
         )
         .where((F.col("fi") >= 0) & (F.col("fi") < nlat))
     )
-    bound_fine = neighbours.join(fine, ["fi", "fj"]).select(
+    # Representatives hold at most one row per grid cell: a bound set by the grid.
+    bound_fine = neighbours.join(F.broadcast(fine), ["fi", "fj"]).select(
         "ci", "cj", haversine_km("clat", "clon", "plat", "plon").alias("d")
     )
     nearest_rep = bound_coarse.unionByName(bound_fine).groupBy("ci", "cj").agg(F.min("d").alias("m_km"))
 
     # Every candidate lies within rho = (m + r) + r of the centre.
-    caps = geo.join(nearest_rep, ["ci", "cj"]).withColumn(
+    caps = F.broadcast(geo).join(nearest_rep, ["ci", "cj"]).withColumn(
         "rho_km", (F.col("m_km") + F.lit(2.0) * F.col("r_km")) * F.lit(1 + _REL_EPS) + F.lit(_ABS_EPS_KM)
     )
     delta = F.col("rho_km") / F.lit(EARTH_RADIUS_KM)

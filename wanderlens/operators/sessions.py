@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlens.functions.temporal import ntz_epoch_seconds
-from wanderlens.operators.paths import input_order, path_legs, path_lengths, path_points, time_order
+from wanderlens.operators.paths import hour_bucket, input_order, path_legs, path_lengths, path_points, time_order
 from wanderlens.operators.ranking import global_rank, top_k
 
 MIN_CHECKINS = 4
@@ -105,17 +105,19 @@ def session_durations(checkins: DataFrame) -> DataFrame:
 def session_checkin_lists(checkins: DataFrame) -> DataFrame:
     """Each session's check-in ids and seqs, by utc_time (nulls last) then seq.
 
-    The output holds a whole session per row by definition; the sort key is
-    carried in the struct so one ``array_sort`` orders it.
+    The output holds a whole session per row by definition. The ordering work
+    is split: rows are sorted within (session, hour of utc_time) chunks in
+    parallel, and each session then concatenates its chunks in hour order,
+    with the chunk of rows without a time last.
     """
-    item = F.struct(
-        F.col("utc_time").isNull().alias("_null_time"),
-        F.col("utc_time").alias("_t"),
-        F.col("seq").alias("_seq"),
-        F.col("checkin_id").alias("_id"),
-    )
-    lists = checkins.groupBy("session_id").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    return lists.select(
+    no_time = F.col("utc_time").isNull()
+    chunk = F.when(no_time, F.lit(None)).otherwise(hour_bucket("utc_time"))
+    item = F.struct(F.col("utc_time").alias("_t"), F.col("seq").alias("_seq"), F.col("checkin_id").alias("_id"))
+    chunks = checkins.groupBy("session_id", chunk.alias("_c")).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    piece = F.struct(F.col("_c").isNull().alias("_n"), F.col("_c").alias("_c"), F.col("_items").alias("_items"))
+    lists = chunks.groupBy("session_id").agg(F.array_sort(F.collect_list(piece)).alias("_p"))
+    items = F.flatten(F.transform("_p", lambda x: x["_items"]))
+    return lists.select("session_id", items.alias("_items")).select(
         "session_id",
         F.size("_items").cast("bigint").alias("n_checkins"),
         F.transform("_items", lambda x: x["_id"]).alias("checkin_ids"),
