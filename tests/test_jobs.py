@@ -247,3 +247,40 @@ def test_reference_sql_names_are_registered_reports():
         assert any(hasattr(m, n) for m in (C, L, P)), n
     assert duck_rows(duck(data_dir("sf0.001")), "SELECT 1 AS x")[1] == [(1,)]
     _ = sessions
+
+
+def test_text_files_parse_like_the_export_table(spark, scratch_dir):
+    from wanderlens.sources import dumps
+    from wanderlens.sources.text import read_lines, read_word_list_files
+
+    folder = data_dir("sf0.01")
+    dump = spark.read.parquet(os.path.join(folder, "checkin_dump.parquet")).orderBy("line_no").collect()
+    by_file = {}
+    for r in dump:
+        by_file.setdefault(r["file"], []).append(r["line"])
+    tsv = os.path.join(scratch_dir, "tsv")
+    os.makedirs(tsv)
+    for name, lines in by_file.items():
+        with open(os.path.join(tsv, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    from_files = dumps.accepted_checkins(dumps.parse_checkin_lines(read_lines(spark, tsv)))
+    from_table = L.load_checkins(spark, folder)
+    cols = [c for c in from_table.columns if c != "line_no"]
+    assert sorted(map(tuple, from_files.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, from_table.select(*cols).collect()), key=repr
+    )
+    # Order within a file is kept.
+    first = read_lines(spark, os.path.join(tsv, sorted(by_file)[0])).orderBy("line_no").collect()
+    assert [r["line"] for r in first] == by_file[sorted(by_file)[0]]
+    words = os.path.join(scratch_dir, "w")
+    os.makedirs(words)
+    # Made-up word lists for the test.
+    with open(os.path.join(words, "pos.txt"), "w") as fh:
+        fh.write(";; comment\n\ngood\nGreat\nenvious\n")
+    with open(os.path.join(words, "neg.txt"), "w") as fh:
+        fh.write("bad\nenvious\n")
+    from wanderlens.operators.sentiment import build_lexicon
+
+    wl = read_word_list_files(spark, os.path.join(words, "pos.txt"), os.path.join(words, "neg.txt"))
+    lex = {r["word"]: r["polarity"] for r in build_lexicon(wl).collect()}
+    assert lex == {";; comment": 1, "good": 1, "Great": 1, "envious": -1, "bad": -1}
