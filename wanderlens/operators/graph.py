@@ -25,6 +25,7 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 500,
     steps_per_checkpoint: int = 10,
+    broadcast_max_nodes: int = 2_000_000,
 ) -> DataFrame:
     """``edges(src, dst, weight)`` with positive weights -> ``(node, score)``, scores summing to 1."""
     edges = edges.checkpoint()
@@ -42,17 +43,23 @@ def pagerank(
         .checkpoint()
     )
     base = (1 - damping) / n
+    # With a measured, bounded node count the rank vector is broadcast to the
+    # partitioned transition table, leaving one shuffle (the sum by target) per step.
+    small = n <= broadcast_max_nodes
+    hint = F.broadcast if small else (lambda df: df)
+    # Nodes nobody moves into keep the jump share alone at every step.
+    sources = nodes.join(trans.select(F.col("dst").alias("node")).distinct(), "node", "left_anti").withColumn(
+        "x", F.lit(base)
+    ).checkpoint()
     x = nodes.withColumn("x", F.lit(1.0 / n))
     it = 0
     while it < max_iter:
         prev = x
         for _ in range(steps_per_checkpoint):
-            flow = trans.join(x.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            flow = trans.join(hint(x.withColumnRenamed("node", "src")), "src").groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("p") * F.col("x")).alias("flow")
             )
-            x = nodes.join(flow, "node", "left").select(
-                "node", (F.lit(base) + F.coalesce(F.col("flow"), F.lit(0.0))).alias("x")
-            )
+            x = flow.select("node", (F.lit(base) + F.col("flow")).alias("x")).unionByName(sources)
             it += 1
         x = x.checkpoint()
         delta = x.join(prev.withColumnRenamed("x", "_old"), "node").agg(

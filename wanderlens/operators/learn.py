@@ -39,7 +39,7 @@ def polarity_pipeline(num_features: int = 1 << 18) -> Pipeline:
         stages=[
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
     )
 
@@ -54,12 +54,13 @@ def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tu
     ``n_matches``. Returns (predictions, held-out accuracy) where predictions
     are ``post_id, predicted_polarity, p_positive`` for posts without matches.
     """
-    feats = _features(scored, lexicon)
+    # Written once to the checkpoint folder: every optimiser pass reads the features.
+    feats = _features(scored, lexicon).select("post_id", "polarity", "n_matches", "words").checkpoint()
     labelled = feats.where(F.col("polarity") != 0).withColumn("label", (F.col("polarity") > 0).cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     pipeline = polarity_pipeline()
     lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0, 10.0]).build()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()
     tuner = TrainValidationSplit(
         estimator=pipeline,
         estimatorParamMaps=grid,

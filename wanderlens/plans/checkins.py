@@ -281,12 +281,12 @@ def city_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(moves).select(F.col("node.city").alias("city"), F.col("node.country").alias("country"), "score")
 
 
-def upsert_located_checkins(spark: SparkSession, folder: str, interval_days: int = 30) -> DataFrame:
-    """Merge the check-ins in consecutive received_at intervals into a located table.
+def upsert_located_checkins(spark: SparkSession, folder: str, n_batches: int = 6) -> DataFrame:
+    """Merge the check-ins batch by batch into a located table, in received_at order.
 
-    The intervals are ``interval_days`` long from the earliest arrival; the
-    stored table and the interval log live in a new folder under the
-    session's checkpoint folder.
+    The batches are ``n_batches`` consecutive received_at intervals cut at
+    quantiles of the arrival time; the stored table and the log of merged
+    intervals live in a new folder under the session's checkpoint folder.
     """
     import datetime as dt
 
@@ -294,14 +294,15 @@ def upsert_located_checkins(spark: SparkSession, folder: str, interval_days: int
     from wanderlens.session import run_folder
 
     checkins = read_checkins(spark, folder)
-    span = checkins.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    micros = checkins.select(F.unix_micros("received_at").cast("double").alias("t"))
+    span = micros.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
     if span["lo"] is None:
         bounds = []
     else:
-        step = dt.timedelta(days=interval_days)
-        bounds = [span["lo"]]
-        while bounds[-1] <= span["hi"]:
-            bounds.append(bounds[-1] + step)
+        cuts = micros.approxQuantile("t", [i / n_batches for i in range(1, n_batches)], 0.001)
+        edges = sorted({span["lo"], *cuts, span["hi"] + 1})
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        bounds = [epoch + dt.timedelta(microseconds=int(v)) for v in edges]
     return upsert_intervals(spark, checkins, read_cities(spark, folder), bounds, run_folder(spark, "upsert"))
 
 
@@ -316,7 +317,11 @@ def checkin_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_city_moves(spark: SparkSession, folder: str, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """City moves split by time: the earliest ``train_fraction`` to learn from, the rest to test on."""
-    moves = city_moves(spark, folder).withColumn("_t", ntz_epoch_seconds("utc_time"))
+    from wanderlens.session import shared_dir
+
+    shared_dir(spark)
+    # Written once to the checkpoint folder: the model search reads the moves many times.
+    moves = city_moves(spark, folder).withColumn("_t", ntz_epoch_seconds("utc_time")).checkpoint()
     cut = moves.approxQuantile("_t", [train_fraction], 0.001)
     cut = cut[0] if cut else 0
     return moves.where(F.col("_t") <= cut), moves.where(F.col("_t") > cut)

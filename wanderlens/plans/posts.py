@@ -164,7 +164,9 @@ def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     the lexicon, and applied to the posts with no lexicon match.
     """
     from wanderlens.operators.learn import learned_polarity
+    from wanderlens.session import shared_dir
 
+    shared_dir(spark)
     scored = _scored(spark, folder, read_posts(spark, folder), ["text"])
     predictions, _ = learned_polarity(scored, lexicon(spark, folder))
     return predictions
