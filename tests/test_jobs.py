@@ -284,3 +284,16 @@ def test_text_files_parse_like_the_export_table(spark, scratch_dir):
     wl = read_word_list_files(spark, os.path.join(words, "pos.txt"), os.path.join(words, "neg.txt"))
     lex = {r["word"]: r["polarity"] for r in build_lexicon(wl).collect()}
     assert lex == {";; comment": 1, "good": 1, "Great": 1, "envious": -1, "bad": -1}
+
+
+def test_cli_writes_a_report_and_replaces_it(spark, scratch_dir):
+    from wanderlens import cli
+
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch_dir, "counts")
+    for _ in range(2):
+        assert cli.main(["report", "checkins_per_session", "--tables", folder, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == C.checkins_per_session(spark, folder).count()
+    assert cli.main(["first-rows", "--tables", folder, "--out", os.path.join(scratch_dir, "fr"), "-n", "3"]) == 0
+    assert len(_text(os.path.join(scratch_dir, "fr")).splitlines()) == 3
+    assert {"nearest_city", "load_checkins", "city_weekday_sentiment"} <= set(cli.reports())
