@@ -50,8 +50,11 @@ def valid_cities(cities: DataFrame) -> DataFrame:
 
 
 def load_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Cities with a valid point, all columns unchanged, in file order."""
-    return valid_cities(read_cities(spark, folder))
+    """Cities with a valid point, all columns unchanged; fails when none is left."""
+    cities = valid_cities(read_cities(spark, folder))
+    if cities.isEmpty():
+        raise ValueError(NO_CITIES)
+    return cities
 
 
 def _write_split(parsed: DataFrame, accepted: DataFrame, out_dir: str) -> None:
