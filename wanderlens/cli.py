@@ -13,9 +13,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wanderlens.plans import checkins, loading, posts
 from wanderlens.sources import sinks
@@ -27,7 +28,9 @@ def reports() -> dict:
     for module in (checkins, posts, loading):
         for name in module.__all__:
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith(("run_", "read_", "parsed_", "valid_")):
+            params = list(inspect.signature(fn).parameters)
+            returns = inspect.signature(fn).return_annotation
+            if params[:2] == ["spark", "folder"] and returns in ("DataFrame", DataFrame):
                 out[name] = fn
     return out
 

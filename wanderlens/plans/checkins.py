@@ -349,4 +349,8 @@ def next_city_prediction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"CHECKIN_COLUMNS"}]
+__all__ = [
+    _name
+    for _name, _value in list(globals().items())
+    if callable(_value) and getattr(_value, "__module__", None) == __name__ and not _name.startswith("_")
+]

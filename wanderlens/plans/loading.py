@@ -96,4 +96,8 @@ def run_city_weekday_sentiment(spark: SparkSession, posts_path: str, word_lists_
     write_city_sentiment(sentiment.city_weekday_sentiment(posts, lex), out_path)
 
 
-__all__ = [name for name in dir() if not name.startswith('_') and name not in {'NO_CITIES'}]
+__all__ = [
+    _name
+    for _name, _value in list(globals().items())
+    if callable(_value) and getattr(_value, "__module__", None) == __name__ and not _name.startswith("_")
+]

@@ -172,4 +172,8 @@ def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name != "POST_COLUMNS"]
+__all__ = [
+    _name
+    for _name, _value in list(globals().items())
+    if callable(_value) and getattr(_value, "__module__", None) == __name__ and not _name.startswith("_")
+]
