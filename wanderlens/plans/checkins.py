@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import valid_point
@@ -167,6 +167,30 @@ def user_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def user_home_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most frequent assigned city, with its share of the user's located rows.
+
+    Ties go to the lower (city, country) in code point order. The per-user
+    window holds one row per distinct city of the user, not the user's rows.
+    """
+    located = located_checkins(spark, folder).where(F.col("city").isNotNull())
+    per_city = located.groupBy("user_id", "city", "country").agg(F.count(F.lit(1)).alias("n_rows"))
+    user = Window.partitionBy("user_id")
+    ranked = per_city.select(
+        "*",
+        F.sum("n_rows").over(user).alias("n_located"),
+        F.row_number().over(user.orderBy(F.desc("n_rows"), F.asc("city"), F.asc("country"))).alias("_r"),
+    )
+    return ranked.where(F.col("_r") == 1).select(
+        "user_id",
+        F.col("city").alias("home_city"),
+        F.col("country").alias("home_country"),
+        "n_rows",
+        "n_located",
+        (F.col("n_rows") / F.col("n_located")).alias("share"),
+    )
+
+
 def _located_local(spark: SparkSession, folder: str) -> DataFrame:
     return located_checkins(spark, folder).withColumn("local_time", local_time())
 

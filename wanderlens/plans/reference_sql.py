@@ -142,6 +142,14 @@ SELECT user_id, count(*) AS n_rows,
        count(DISTINCT country) AS n_countries
 FROM located GROUP BY user_id"""
 
+USER_HOME_CITY_SQL = f"""WITH {LOCATED_CTE},
+per_city AS (SELECT user_id, city, country, count(*) AS n_rows FROM located WHERE city IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, sum(n_rows) OVER (PARTITION BY user_id) AS n_located,
+                  row_number() OVER (PARTITION BY user_id ORDER BY n_rows DESC, city, country) AS r FROM per_city)
+SELECT user_id, city AS home_city, country AS home_country, n_rows, CAST(n_located AS BIGINT) AS n_located,
+       n_rows / n_located AS share
+FROM ranked WHERE r = 1"""
+
 CITY_DAILY_USERS_SQL = f"""WITH {LOCATED_CTE}, {LOCAL_CTE}
 SELECT city, country, CAST(local_time AS DATE) AS local_date, count(DISTINCT user_id) AS n_users
 FROM local WHERE city IS NOT NULL AND local_time IS NOT NULL GROUP BY ALL"""
