@@ -25,6 +25,8 @@ def haversine_km(
     a = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2), clamped to [0, 1] so that
     rounding near antipodes cannot produce NaN; d = 2R · atan2(√a, √(1 − a)).
     """
+    if all(isinstance(c, str) for c in (lat1, lon1, lat2, lon2)):
+        return F.expr(_haversine_sql(lat1, lon1, lat2, lon2, radius_km))
     lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
     dphi = F.radians(lat2 - lat1)
     dlam = F.radians(lon2 - lon1)
@@ -35,6 +37,16 @@ def haversine_km(
     return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float) -> str:
+    """The same formula as one SQL expression (one call into the JVM instead of dozens)."""
+    q = [f"`{c}`" for c in (lat1, lon1, lat2, lon2)]
+    a = (
+        f"least(greatest(pow(sin(radians({q[2]} - {q[0]}) / 2), 2) + cos(radians({q[0]})) * cos(radians({q[2]}))"
+        f" * pow(sin(radians({q[3]} - {q[1]}) / 2), 2), 0.0D), 1.0D)"
+    )
+    return f"{2.0 * radius_km!r}D * atan2(sqrt({a}), sqrt(1.0D - {a}))"
+
+
 def valid_point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
     """True for a non-null, finite point with |lat| <= 90 and |lon| <= 180."""
     lat, lon = _col(lat), _col(lon)

@@ -63,13 +63,17 @@ def cell_of(lat: Column, lon: Column, cell_deg: float) -> tuple[Column, Column]:
 def _cell_geometry(cells: DataFrame, cell_deg: float) -> DataFrame:
     """Add the centre (clat, clon) and radius r_km (centre to farthest corner)."""
     s = cell_deg
-    lat_lo = F.lit(-90.0) + F.col("ci") * F.lit(s)
-    lat_hi = F.least(lat_lo + F.lit(s), F.lit(90.0))
-    lon_lo = F.lit(-180.0) + F.col("cj") * F.lit(s)
-    clat = lat_lo + F.lit(s / 2)
-    clon = lon_lo + F.lit(s / 2)
-    r = F.greatest(haversine_km(clat, clon, lat_lo, lon_lo), haversine_km(clat, clon, lat_hi, lon_lo))
-    return cells.select("ci", "cj", clat.alias("clat"), clon.alias("clon"), r.alias("r_km"))
+    corners = cells.selectExpr(
+        "ci",
+        "cj",
+        f"-90.0D + ci * {s!r}D AS lat_lo",
+        f"least(-90.0D + (ci + 1) * {s!r}D, 90.0D) AS lat_hi",
+        f"-180.0D + cj * {s!r}D AS lon_lo",
+        f"-90.0D + ci * {s!r}D + {s / 2!r}D AS clat",
+        f"-180.0D + cj * {s!r}D + {s / 2!r}D AS clon",
+    )
+    r = F.greatest(haversine_km("clat", "clon", "lat_lo", "lon_lo"), haversine_km("clat", "clon", "lat_hi", "lon_lo"))
+    return corners.select("ci", "cj", "clat", "clon", r.alias("r_km"))
 
 
 def _valid_cities(cities: DataFrame) -> DataFrame:
