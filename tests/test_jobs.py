@@ -153,6 +153,12 @@ def test_upsert_is_idempotent_and_equals_dedupe(spark, scratch_dir):
     assert got == {r["checkin_id"]: r["seq"] for r in want.collect()}
     again = upsert_intervals(spark, checkins, cities, bounds, store)
     assert again.count() == table.count()
+    from wanderlens.operators.upsert import compact, current_table, located_schema
+
+    schema = located_schema(checkins)
+    compact(spark, store, schema, into_batch=10_000)
+    compacted = {r["checkin_id"]: (r["seq"], r["city"]) for r in current_table(spark, store, schema).collect()}
+    assert compacted == {r["checkin_id"]: (r["seq"], r["city"]) for r in table.collect()}
 
 
 def test_pagerank_equals_dense_power_iteration(spark):

@@ -1,11 +1,14 @@
 """Merging batches of check-ins into a located table keyed by checkin_id.
 
-The stored table is kept as one version per merged batch; merging batch
-``i`` reads the newest version before it, unions the located batch rows and
-keeps the current row per id (latest received_at, then highest seq). Keeping
-the latest row is idempotent, so merging a batch twice changes nothing. A
-log records each merged received_at interval; a restarted job skips the
-intervals already in it and resumes with the next one.
+The table is stored as an append-only log: merging batch ``i`` locates its
+rows and writes them as log slice ``i`` (replacing any earlier attempt of
+the same batch), so a merge costs the size of the batch, not of the table.
+The current table keeps, per checkin_id, the row with the latest
+received_at, then the highest seq, over all slices - an aggregation Spark
+combines map-side. Keeping the latest row is idempotent, so merging a batch
+twice changes nothing. A log of merged received_at intervals lets a
+restarted job skip the intervals already merged. ``compact`` rewrites the
+log as a single slice when it has grown long.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import types as T
 
 from wanderlens.operators.dedupe import latest_per_key
 from wanderlens.operators.nearest import assign_nearest_city
-from wanderlens.streaming.store import Snapshots, _batch_ids
+from wanderlens.streaming.store import BatchLog, Snapshots, _batch_ids
 
 LOG_SCHEMA = T.StructType(
     [
@@ -30,10 +33,16 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, cities: DataFrame) -> DataFrame:
-    """The stored table after merging ``batch``: new ids inserted, newer rows replacing older ones."""
-    located = assign_nearest_city(batch, cities).select(*stored.columns)
-    return latest_per_key(stored.unionByName(located), "checkin_id", ["received_at", "seq"]).select(*stored.columns)
+def located_schema(checkins: DataFrame) -> T.StructType:
+    return T.StructType(
+        checkins.schema.fields + [T.StructField("city", T.StringType()), T.StructField("country", T.StringType())]
+    )
+
+
+def current_table(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """One row per checkin_id: the latest received_at, then highest seq, over all merged rows."""
+    rows = BatchLog(os.path.join(store, "rows")).read(spark, schema)
+    return latest_per_key(rows, "checkin_id", ["received_at", "seq"]).select(*schema.fieldNames())
 
 
 def upsert_intervals(
@@ -45,25 +54,31 @@ def upsert_intervals(
 ) -> DataFrame:
     """Merge the rows received in each interval [bounds[i], bounds[i+1]) in turn; return the table.
 
-    ``store`` holds the table versions (``store/table``) and the log of
-    merged intervals (``store/log``). Intervals already logged are skipped.
+    ``store`` holds the row log (``store/rows``) and the log of merged
+    intervals (``store/log``). Intervals already logged are skipped.
     """
-    table = Snapshots(os.path.join(store, "table"))
+    schema = located_schema(checkins)
+    rows = BatchLog(os.path.join(store, "rows"))
     log_dir = os.path.join(store, "log")
-    schema = T.StructType(
-        checkins.schema.fields + [T.StructField("city", T.StringType()), T.StructField("country", T.StringType())]
-    )
     done = set(_batch_ids(spark, log_dir, "v="))
     for i in range(len(bounds) - 1):
         if i in done:
             continue
         lo, hi = bounds[i], bounds[i + 1]
         batch = checkins.where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
-        merged = merge_batch(table.latest(spark, schema, before=i), batch, cities)
-        table.write(merged, i)
-        entry = spark.createDataFrame([(i, lo, hi)], LOG_SCHEMA)
-        Snapshots(log_dir).write(entry, i)
-    return table.latest(spark, schema)
+        rows.write(assign_nearest_city(batch, cities).select(*schema.fieldNames()), i)
+        Snapshots(log_dir).write(spark.createDataFrame([(i, lo, hi)], LOG_SCHEMA), i)
+    return current_table(spark, store, schema)
+
+
+def compact(spark: SparkSession, store: str, schema: T.StructType, into_batch: int) -> None:
+    """Rewrite the current table as log slice ``into_batch``, for a log that has grown long.
+
+    Older slices stay in place and are superseded: the compacted slice holds
+    the same latest rows, so reading the log gives the same table.
+    """
+    table = current_table(spark, store, schema)
+    BatchLog(os.path.join(store, "rows")).write(table, into_batch)
 
 
 def merged_intervals(spark: SparkSession, store: str) -> DataFrame:
