@@ -285,6 +285,30 @@ def city_moves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def city_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Time spent per assigned city along session paths.
+
+    Each gap between consecutive path points (time order) is counted for
+    the city of the earlier point when both points are in the same city, and
+    as travel otherwise. One row per (city, country): dwell seconds, the
+    number of such gaps and the sessions contributing.
+    """
+    points, order, bucket = _located_path_points(spark, folder)
+    points = points.withColumn("_s", ntz_epoch_seconds("utc_time"))
+    prev = with_previous(points, ["session_id"], order, bucket, ["city", "country", "_s"])
+    same = (
+        F.col("prev_city").isNotNull()
+        & F.col("prev_city").eqNullSafe(F.col("city"))
+        & F.col("prev_country").eqNullSafe(F.col("country"))
+    )
+    gaps = prev.where(same).select("session_id", "city", "country", (F.col("_s") - F.col("prev__s")).alias("gap_s"))
+    return gaps.groupBy("city", "country").agg(
+        F.sum("gap_s").cast("bigint").alias("dwell_s"),
+        F.count(F.lit(1)).alias("n_gaps"),
+        F.count_distinct("session_id").alias("n_sessions"),
+    )
+
+
 def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return city_moves(spark, folder).groupBy("from_city", "from_country", "to_city", "to_country").agg(
         F.count(F.lit(1)).alias("n_moves")

@@ -196,6 +196,15 @@ SELECT from_city, from_country, to_city, to_country, count(*) AS n_moves FROM mo
 WHERE rn > 1 AND (from_city IS DISTINCT FROM to_city OR from_country IS DISTINCT FROM to_country)
 GROUP BY ALL"""
 
+CITY_DWELL_TIMES_SQL = f"""WITH {_LOCATED_PATH},
+steps AS (
+  SELECT session_id, city, country, lag(city) OVER w AS pc, lag(country) OVER w AS po,
+         epoch(utc_time) - epoch(lag(utc_time) OVER w) AS gap_s, row_number() OVER w AS rn
+  FROM lpath WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, seq)
+)
+SELECT city, country, CAST(sum(gap_s) AS BIGINT) AS dwell_s, count(*) AS n_gaps, count(DISTINCT session_id) AS n_sessions
+FROM steps WHERE rn > 1 AND pc IS NOT DISTINCT FROM city AND po IS NOT DISTINCT FROM country GROUP BY city, country"""
+
 DEDUPE_CHECKINS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY checkin_id ORDER BY received_at DESC, seq DESC) AS rn FROM checkins
