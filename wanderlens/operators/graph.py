@@ -25,7 +25,7 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 500,
     steps_per_checkpoint: int = 10,
-    broadcast_max_nodes: int = 2_000_000,
+    broadcast_max_nodes: int = 0,
 ) -> DataFrame:
     """``edges(src, dst, weight)`` with positive weights -> ``(node, score)``, scores summing to 1."""
     edges = edges.checkpoint()
@@ -43,8 +43,9 @@ def pagerank(
         .checkpoint()
     )
     base = (1 - damping) / n
-    # With a measured, bounded node count the rank vector is broadcast to the
-    # partitioned transition table, leaving one shuffle (the sum by target) per step.
+    # Broadcasting the rank vector (for graphs of at most ``broadcast_max_nodes``
+    # nodes) saves the join shuffle but costs a separate job per step; measured
+    # slower on small graphs, so it is off unless asked for.
     small = n <= broadcast_max_nodes
     hint = F.broadcast if small else (lambda df: df)
     # Nodes nobody moves into keep the jump share alone at every step.
