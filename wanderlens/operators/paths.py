@@ -68,7 +68,9 @@ def with_previous(
     for v in values:
         inner = inner.withColumn(f"_lag_{v}", F.lag(v).over(w))
     # Last point of each bucket, and the last point of the previous non-empty bucket.
-    summary = b.groupBy(*group, "_b").agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    # The summary is taken from the windowed rows, which are already partitioned by
+    # (group, bucket): both branches share one exchange and the input is computed once.
+    summary = inner.groupBy(*group, "_b").agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
     wb = Window.partitionBy(*group).orderBy("_b")
     entry = summary.select(*group, "_b", F.lag("_last").over(wb).alias("_prev"))
     joined = inner.join(entry, [*group, "_b"], "left")
