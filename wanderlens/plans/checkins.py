@@ -21,6 +21,7 @@ FIRST_ROWS_DEFAULT = 1000
 
 
 def located_checkins(spark: SparkSession, folder: str, with_distance: bool = False) -> DataFrame:
+    """Every check-in with the city and country of its nearest city (``with_distance`` adds city_ord and distance_km)."""
     return assign_nearest_city(read_checkins(spark, folder), read_cities(spark, folder), with_distance=with_distance)
 
 
@@ -49,70 +50,87 @@ def approx_nearest_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: distinct users, check-in ids and sessions, and distinct assigned countries and (city, country) pairs."""
     return counts.distinct_counts(located_checkins(spark, folder))
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimates of the five distinct counts, in one pass."""
     return counts.approx_distinct_counts(located_checkins(spark, folder))
 
 
 def count_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null user ids, compared as exact text."""
     return counts.count_distinct_column(read_checkins(spark, folder), "user_id")
 
 
 def count_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null check-in ids (not rows), compared as exact text."""
     return counts.count_distinct_column(read_checkins(spark, folder), "checkin_id")
 
 
 def count_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null session ids, compared as exact text."""
     return counts.count_distinct_column(read_checkins(spark, folder), "session_id")
 
 
 def count_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct countries that nearest-city assignment gives to check-ins."""
     return counts.count_distinct_column(located_checkins(spark, folder), "country")
 
 
 def count_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct assigned (city, country) pairs, compared as pairs."""
     return counts.count_distinct_pairs(located_checkins(spark, folder))
 
 
 def checkins_per_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per session id, every row counted."""
     return sessions.checkins_per_session(read_checkins(spark, folder))
 
 
 def session_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of sessions of each size; sizes with no session have no row."""
     return sessions.session_size_histogram(read_checkins(spark, folder))
 
 
 def session_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Path length in km of every session with at least four rows, path in time order."""
     return sessions.session_distances(read_checkins(spark, folder), "time")
 
 
 def session_distances_input_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Session path lengths with the path in input (seq) order instead of time order."""
     return sessions.session_distances(read_checkins(spark, folder), "input")
 
 
 def session_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every path point with its distance from the previous point of its session's path."""
     return sessions.session_legs(read_checkins(spark, folder))
 
 
 def session_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's check-in ids and seqs in time order (rows without a time last)."""
     return sessions.session_checkin_lists(read_checkins(spark, folder))
 
 
 def session_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: first and last time, duration, size, path points and path length."""
     return sessions.session_durations(read_checkins(spark, folder))
 
 
 def rank_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """All sessions of at least four rows and 50 km, ranked by size, ties by session id."""
     return sessions.rank_sessions(session_distances(spark, folder))
 
 
 def top_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 largest sessions of at least four rows and 50 km."""
     return sessions.top_sessions(session_distances(spark, folder))
 
 
 def top_sessions_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 sessions of at least four rows with the longest paths."""
     return sessions.top_sessions_by_distance(session_distances(spark, folder))
 
 
@@ -137,10 +155,12 @@ def first_rows(spark: SparkSession, folder: str, n: int = FIRST_ROWS_DEFAULT) ->
 
 
 def dedupe_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per check-in id: latest received_at, then highest seq."""
     return _dedupe_checkins(read_checkins(spark, folder))
 
 
 def checkins_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct check-in ids and distinct users per assigned city."""
     located = located_checkins(spark, folder).where(F.col("city").isNotNull())
     return located.groupBy("city", "country").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -158,6 +178,7 @@ def approx_top_cities(spark: SparkSession, folder: str, k: int = 20) -> DataFram
 
 
 def user_city_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: rows, distinct assigned cities and distinct assigned countries."""
     located = located_checkins(spark, folder)
     pair = F.when(F.col("city").isNotNull() & F.col("country").isNotNull(), F.struct("city", "country"))
     return located.groupBy("user_id").agg(
@@ -196,12 +217,14 @@ def _located_local(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_daily_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per assigned city and local calendar day."""
     df = _located_local(spark, folder).withColumn("local_date", F.to_date("local_time"))
     df = df.where(F.col("city").isNotNull() & F.col("local_date").isNotNull())
     return df.groupBy("city", "country", "local_date").agg(F.count_distinct("user_id").alias("n_users"))
 
 
 def approx_city_daily_users(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct users per assigned city and local day."""
     df = _located_local(spark, folder).withColumn("local_date", F.to_date("local_time"))
     df = df.where(F.col("city").isNotNull() & F.col("local_date").isNotNull())
     return df.groupBy("city", "country", "local_date").agg(
@@ -210,6 +233,7 @@ def approx_city_daily_users(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 
 def checkin_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per local weekday and local hour of day."""
     df = read_checkins(spark, folder).withColumn("local_time", local_time()).where(F.col("local_time").isNotNull())
     return df.groupBy(
         weekday_name(F.to_date("local_time")).alias("weekday"), F.hour("local_time").cast("int").alias("hour")
@@ -217,6 +241,7 @@ def checkin_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_counts_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct users per assigned city and venue category."""
     located = located_checkins(spark, folder).where(F.col("city").isNotNull())
     return located.groupBy("city", "country", "category").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")
@@ -224,6 +249,7 @@ def category_counts_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkins_per_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct users per assigned country and local month."""
     df = _located_local(spark, folder).where(F.col("country").isNotNull() & F.col("local_time").isNotNull())
     return df.groupBy("country", F.trunc(F.to_date("local_time"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")
@@ -257,6 +283,7 @@ def _located_path_points(spark: SparkSession, folder: str) -> tuple[DataFrame, l
 
 
 def multi_city_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose path points lie in more than one assigned city, with first and last city."""
     points, order, _ = _located_path_points(spark, folder)
     key = F.struct(*order)
     stats = points.groupBy("session_id").agg(
@@ -310,6 +337,7 @@ def city_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between different assigned cities along session paths, counted per city pair."""
     return city_moves(spark, folder).groupBy("from_city", "from_country", "to_city", "to_country").agg(
         F.count(F.lit(1)).alias("n_moves")
     )

@@ -20,30 +20,37 @@ NO_CITIES = "the city list holds no city with a valid point"
 
 
 def parsed_checkin_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the check-in dump with typed fields and a rejection reason (null when accepted)."""
     return dumps.parse_checkin_lines(read_dump(spark, folder, "checkin_dump"))
 
 
 def load_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted check-in dump lines as a typed table keyed by line_no."""
     return dumps.accepted_checkins(parsed_checkin_lines(spark, folder))
 
 
 def checkin_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected check-in dump lines with a reason, for a quarantine table."""
     return dumps.rejected_lines(parsed_checkin_lines(spark, folder))
 
 
 def parsed_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the post dump with typed fields and a rejection reason."""
     return dumps.parse_post_lines(read_dump(spark, folder, "post_dump"))
 
 
 def load_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted post dump lines as a typed table keyed by line_no."""
     return dumps.accepted_posts(parsed_post_lines(spark, folder))
 
 
 def post_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected post dump lines with a reason, for a quarantine table."""
     return dumps.rejected_lines(parsed_post_lines(spark, folder))
 
 
 def valid_cities(cities: DataFrame) -> DataFrame:
+    """Cities with a non-null, finite, in-range point."""
     return cities.where(valid_point("lat", "lon")).select(
         "city_ord", "city", "lat", "lon", "country_code", "country"
     )
@@ -74,6 +81,7 @@ def run_load_checkins(spark: SparkSession, dump_path: str, out_dir: str) -> None
 
 
 def run_load_posts(spark: SparkSession, dump_path: str, out_dir: str) -> None:
+    """Parse a post dump table into ``out_dir/accepted`` and ``out_dir/rejected``."""
     parsed = dumps.parse_post_lines(spark.read.parquet(dump_path).select("line_no", "file", "line"))
     _write_split(parsed, dumps.accepted_posts(parsed), out_dir)
 

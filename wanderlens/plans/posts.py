@@ -17,6 +17,7 @@ from wanderlens.sources.tables import POST_COLUMNS, read_posts, read_word_lists
 
 
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon built from the two word lists (negative list wins a conflict)."""
     return sentiment.build_lexicon(read_word_lists(spark, folder))
 
 
@@ -24,18 +25,22 @@ build_lexicon = lexicon
 
 
 def lexicon_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-list entries repeated within a list or present in both lists."""
     return sentiment.lexicon_conflicts(read_word_lists(spark, folder))
 
 
 def us_city_english_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts placed in a US city and written in English (exact comparisons)."""
     return sentiment.kept_posts(read_posts(spark, folder))
 
 
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post id."""
     return _dedupe_posts(read_posts(spark, folder))
 
 
 def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's normalised word tokens, in text order."""
     unique = sentiment.unique_posts(read_posts(spark, folder), ["text"])
     return unique.select("post_id", tokenize("text").alias("tokens")).withColumn(
         "n_tokens", F.size("tokens").cast("int")
@@ -48,15 +53,18 @@ def _scored(spark: SparkSession, folder: str, posts: DataFrame, carry: list[str]
 
 
 def post_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's lexicon score and its sign."""
     return _scored(spark, folder, read_posts(spark, folder), []).select("post_id", "score", "polarity")
 
 
 def post_lexicon_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The positive and negative lexicon words found in each post, in text order."""
     scored = _scored(spark, folder, read_posts(spark, folder), [], with_matches=True)
     return scored.select("post_id", "positive_words", "negative_words")
 
 
 def post_local_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's local calendar date and weekday from its epoch time and offset."""
     unique = sentiment.unique_posts(read_posts(spark, folder), ["utc_epoch_s", "tz_offset_min"])
     return sentiment.with_local_day(unique).select("post_id", "local_date", "weekday")
 
@@ -80,6 +88,7 @@ def post_polarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_weekday_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of post polarities of US English city posts by city and local weekday."""
     return sentiment.city_weekday_sentiment(read_posts(spark, folder), lexicon(spark, folder))
 
 
@@ -89,6 +98,7 @@ def city_weekday_sentiment_legacy(spark: SparkSession, folder: str) -> DataFrame
 
 
 def city_sentiment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive, neutral and negative US English city posts per city."""
     scored = _scored(spark, folder, sentiment.kept_posts(read_posts(spark, folder)), ["city"])
     return scored.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -100,6 +110,7 @@ def city_sentiment_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Post counts and polarity totals per author handle."""
     scored = _scored(spark, folder, read_posts(spark, folder), ["screen_name"])
     return scored.groupBy("screen_name").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -115,6 +126,7 @@ def _dated_kept_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean polarity of US English city posts by local hour of day."""
     scored = _dated_kept_scores(spark, folder)
     return (
         scored.groupBy(epoch_local_hour("utc_epoch_s", "tz_offset_min").alias("hour"))
@@ -124,6 +136,7 @@ def hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily post counts and polarity totals per city."""
     scored = _dated_kept_scores(spark, folder)
     return scored.groupBy("city", epoch_local_date("utc_epoch_s", "tz_offset_min").alias("local_date")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.sum("polarity").cast("bigint").alias("polarity_sum")
@@ -136,6 +149,7 @@ def _kept_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences and posts of each lexicon word in US English city posts."""
     tokens = _kept_tokens(spark, folder)
     lex = lexicon(spark, folder).withColumnRenamed("word", "token")
     return (
@@ -150,6 +164,7 @@ def lexicon_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_unmatched_tokens(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The 100 most frequent tokens of US English city posts that the lexicon lacks."""
     tokens = _kept_tokens(spark, folder)
     lex = lexicon(spark, folder).select(F.col("word").alias("token"))
     counts = tokens.join(lex, "token", "left_anti").groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences"))
