@@ -74,11 +74,17 @@ def test_top_session_lines_hold_every_row_in_path_order(spark, scratch_dir):
     lines = _text(out).splitlines()
     ranked = top.orderBy("rank").collect()
     assert len(lines) == len(ranked)
+    members = df.join(top.select("session_id"), "session_id").collect()
+    by_session = {}
+    for m in members:
+        by_session.setdefault(m["session_id"], []).append(m)
     for line, r in zip(lines, ranked):
         assert line.startswith("[") and line.endswith("]")
         rows = line[1:-1].split(", ")
-        assert len(rows) >= r["n_checkins"]
+        assert len(rows) == r["n_checkins"]
         assert {x.split("\t")[2] for x in rows} == {r["session_id"]}
+        want = sorted(by_session[r["session_id"]], key=lambda m: (m["utc_time"] is None, m["utc_time"] or 0, m["seq"]))
+        assert [int(x.split("\t")[-1]) for x in rows] == [m["seq"] for m in want]
 
 
 def test_loaders_account_for_every_data_line_and_rerun_replaces(spark, scratch_dir):
