@@ -66,7 +66,10 @@ def upsert_intervals(
             continue
         lo, hi = bounds[i], bounds[i + 1]
         batch = checkins.where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
-        rows.write(assign_nearest_city(batch, cities).select(*schema.fieldNames()), i)
+        cached: list = []
+        rows.write(assign_nearest_city(batch, cities, cached=cached).select(*schema.fieldNames()), i)
+        for table in cached:
+            table.unpersist()
         Snapshots(log_dir).write(spark.createDataFrame([(i, lo, hi)], LOG_SCHEMA), i)
     return current_table(spark, store, schema)
 
