@@ -35,6 +35,8 @@ from wanderlens.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
 
 DEFAULT_CELL_DEG = 1.0
 DEFAULT_COARSE_DEG = 10.0
+# Per-cell tables are broadcast when the grid has at most this many cells.
+GRID_BROADCAST_MAX_CELLS = 300_000
 # Candidate lists holding at most this many cities in total are broadcast.
 BROADCAST_MAX_CANDIDATES = 2_000_000
 # Relative and absolute slack that keeps the pruning exact despite rounding.
@@ -102,7 +104,11 @@ def city_candidates(
     ``struct(lat, lon, city_ord, city, country)``.
     """
     nlat, nlon = _grid(cell_deg)
-    _grid(coarse_deg)
+    klat, klon = _grid(coarse_deg)
+    if klat * klon > GRID_BROADCAST_MAX_CELLS:
+        raise ValueError("coarse_deg is too fine: its representatives must stay small enough to broadcast")
+    # Tables with at most one row per grid cell are broadcast when the grid is small.
+    grid_hint = F.broadcast if nlat * nlon <= GRID_BROADCAST_MAX_CELLS else (lambda df: df)
     geo = _cell_geometry(cells, cell_deg)
     cities = _valid_cities(cities)
 
@@ -126,13 +132,13 @@ def city_candidates(
         .where((F.col("fi") >= 0) & (F.col("fi") < nlat))
     )
     # Representatives hold at most one row per grid cell: a bound set by the grid.
-    bound_fine = neighbours.join(F.broadcast(fine), ["fi", "fj"]).select(
+    bound_fine = neighbours.join(grid_hint(fine), ["fi", "fj"]).select(
         "ci", "cj", haversine_km("clat", "clon", "plat", "plon").alias("d")
     )
     nearest_rep = bound_coarse.unionByName(bound_fine).groupBy("ci", "cj").agg(F.min("d").alias("m_km"))
 
     # Every candidate lies within rho = (m + r) + r of the centre.
-    caps = F.broadcast(geo).join(nearest_rep, ["ci", "cj"]).withColumn(
+    caps = grid_hint(geo).join(nearest_rep, ["ci", "cj"]).withColumn(
         "rho_km", (F.col("m_km") + F.lit(2.0) * F.col("r_km")) * F.lit(1 + _REL_EPS) + F.lit(_ABS_EPS_KM)
     )
     delta = F.col("rho_km") / F.lit(EARTH_RADIUS_KM)
