@@ -228,3 +228,29 @@ def test_city_weekday_sentiment_counts_repeats_and_sorts_by_text(spark):
     assert got == {("Orange", "Sunday"): 2, ("Orange Beach", "Monday"): -1}
     keys = sorted(f"{c} {w}" for c, w in got)
     assert keys == ["Orange Beach Monday", "Orange Sunday"]
+
+
+def test_nearest_city_shuffle_path_equals_broadcast_path(spark):
+    from tests.helpers import data_dir
+    from wanderlens.sources.tables import read_checkins, read_cities
+
+    folder = data_dir("sf0.01")
+    pts, cities = read_checkins(spark, folder), read_cities(spark, folder)
+    cols = ["seq", "city", "country", "city_ord", "distance_km"]
+    small = sorted(map(tuple, assign_nearest_city(pts, cities, with_distance=True).select(*cols).collect()), key=repr)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        large = assign_nearest_city(pts, cities, with_distance=True, max_broadcast=0).select(*cols)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        got = sorted(map(tuple, large.collect()), key=repr)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == small
