@@ -309,3 +309,12 @@ def test_cli_writes_a_report_and_replaces_it(spark, scratch_dir):
     assert cli.main(["first-rows", "--tables", folder, "--out", os.path.join(scratch_dir, "fr"), "-n", "3"]) == 0
     assert len(_text(os.path.join(scratch_dir, "fr")).splitlines()) == 3
     assert {"nearest_city", "load_checkins", "city_weekday_sentiment"} <= set(cli.reports())
+
+
+def test_first_rows_all_and_default(spark):
+    folder = data_dir("sf0.01")
+    df = read_checkins(spark, folder)
+    assert C.first_rows(spark, folder, 0).count() == df.count()
+    seqs = [r["seq"] for r in C.first_rows(spark, folder).collect()]
+    assert len(seqs) == 1000 and seqs == sorted(seqs)
+    assert seqs[-1] <= sorted(r["seq"] for r in df.select("seq").collect())[999]
