@@ -6,22 +6,25 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that need a durable scratch location (stream checkpoints, stored
-    tables, lineage cuts) put their files under it. When the session names no
-    folder, as in a local single-machine run, a fresh one is created and
-    registered with the session.
+    tables, lineage cuts) put their files under it. A local session that names
+    no folder gets a fresh one; on a cluster that is an error, since executors
+    cannot see a folder on the driver's disk.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all nodes of {master} share")
         path = tempfile.mkdtemp(prefix="wanderlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
@@ -32,3 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under :func:`shared_dir` for one run of job ``name``."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder, and read back.
+
+    Cuts the lineage and keeps later stages from computing ``df`` again; the
+    files outlive any executor.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
