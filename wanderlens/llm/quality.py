@@ -17,12 +17,11 @@ from wanderlens.llm.texts import Remembered, per_text, spare_name
 GOOD, ABSTAIN, BAD = "+", "0", "-"
 SYMBOLS = re.compile(r"[^\w\s.,;:'\"()?!-]")
 EM_ROUNDS = 200
-TRAIN_DOCS = 3000
-TRAIN_CHARS = 10_000_000
+FALSE_ALARMS = 0.002
+TRAIN_DOCS = 5000
+TRAIN_CHARS = 20_000_000
 ROUNDS = 100
 
-RESULT = "struct<score: double, votes: string>"
-
 
 def _vote(value: float, good: float, bad: float) -> str:
     """Good up to ``good``, bad from ``bad`` on, no vote between."""
@@ -74,11 +73,14 @@ def estimate_votes(patterns: dict[str, int], rounds: int = EM_ROUNDS) -> VoteMod
     """Estimate every rule's accuracy from how the rules agree, by expectation-maximisation.
 
     ``patterns`` counts the texts with each combination of votes. It starts from
-    the belief that a rule is right more often than wrong; a small pseudo-count
-    keeps chances above zero. Without texts that belief is the result.
+    the belief that a rule notices three in ten bad texts; a small pseudo-count
+    keeps chances above zero. Different faults set off different rules, so the
+    rules alone cannot tell a rare fault from a rule that errs: a rule is taken
+    to object to one good text in 500 at most, and to abstain as often on good
+    texts as on bad ones. Without texts the first belief is the result.
     """
     rules = len(next(iter(patterns), ""))
-    start = np.tile([[0.4, 0.4, 0.2], [0.1, 0.3, 0.6]], (rules, 1, 1))
+    start = np.tile([[0.3, 0.1, 0.6], [FALSE_ALARMS, 0.1, 0.9 - FALSE_ALARMS]], (rules, 1, 1))
     model = VoteModel(0.8, start)
     total = sum(patterns.values())
     codes = np.array([[(BAD + ABSTAIN + GOOD).index(v) for v in p] for p in patterns], np.int64).reshape(len(patterns), rules)
@@ -90,24 +92,36 @@ def estimate_votes(patterns: dict[str, int], rounds: int = EM_ROUNDS) -> VoteMod
         for rule in range(rules):
             for vote in range(3):
                 chances[rule, :, vote] += weight[:, codes[:, rule] == vote].sum(axis=1)
+        chances /= chances.sum(axis=2, keepdims=True)
+        abstains = np.array([(counts * (codes[:, rule] == 1)).sum() / total for rule in range(rules)])
+        chances[:, 1, 0] = np.minimum(chances[:, 1, 0], FALSE_ALARMS)
+        chances[:, :, 1] = np.clip(abstains, 1e-3, 0.9)[:, None]
+        chances[:, :, [0, 2]] *= ((1 - chances[:, :, 1]) / chances[:, :, [0, 2]].sum(axis=2))[:, :, None]
         previous = model.prior
-        model = VoteModel(float(np.clip(weight[1].sum() / total, 0.01, 0.99)), chances / chances.sum(axis=2, keepdims=True))
+        model = VoteModel(float(np.clip(weight[1].sum() / total, 0.01, 0.99)), chances)
         if abs(model.prior - previous) < 1e-7:
             break
     return model
 
 
+def _shape(token: str) -> str:
+    """Runs of capitals, small letters, digits and each symbol, a character for each."""
+    if token.isalpha():
+        return "a" if token.islower() else "A" if token.isupper() else "Aa" if token.istitle() else "aA"
+    kinds = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in token[:40])
+    return re.sub(r"(.)\1+", r"\1", "".join(kinds))
+
+
 def token_features(token: str) -> tuple[int, int]:
-    """A token's hashed word and its shape: runs of capitals, small letters, digits and each symbol."""
-    shape = re.sub(r"(.)\1+", r"\1", "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in token[:40]))
-    return feature("w " + token.lower()), feature("s " + shape)
+    """A token's hashed word and shape."""
+    return feature("w " + token.lower()), feature("s " + _shape(token))
 
 
 REPEATED = feature("same word again")
 
 
 def text_sums(words: list[str], value) -> float:
-    """Mean weight of a text's tokens; ``value`` maps a token to its weight, None stands for a repetition."""
+    """Mean weight of a text's tokens; ``value`` maps a token to its weight, and an empty one to that of a repetition."""
     repeats = sum(map(str.__eq__, words, words[1:]))
     return (sum(map(value, words)) + (repeats * value("") if repeats else 0.0)) / len(words)
 
@@ -121,7 +135,7 @@ class QualityModel:
     weights: np.ndarray
 
 
-def train(texts: list[str], good: np.ndarray, importance: np.ndarray, votes: VoteModel, rounds: int = ROUNDS) -> QualityModel:
+def train(texts: list[str], good: np.ndarray, votes: VoteModel, rounds: int = ROUNDS) -> QualityModel:
     """Logistic regression of the rules' posterior (``good``, 0 to 1) on mean token features."""
     features = Remembered(token_features)
     columns, rows, values = [], [], []
@@ -140,11 +154,10 @@ def train(texts: list[str], good: np.ndarray, importance: np.ndarray, votes: Vot
     if columns:
         used, column = np.unique(np.concatenate(columns), return_inverse=True)
         row, value = np.concatenate(rows), np.concatenate(values)
-        importance = importance / importance.sum()
         w, first, second = np.zeros(len(used) + 1), 0.0, 0.0
         for t in range(1, rounds + 1):
             z = w[-1] + np.bincount(row, w[column] * value, len(texts))
-            error = importance * (1 / (1 + np.exp(-np.clip(z, -50, 50))) - good)
+            error = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - good) / len(texts)
             gradient = np.append(np.bincount(column, error[row] * value, len(used)), error.sum())
             gradient[:-1] += 1e-6 * w[:-1]
             first = 0.9 * first + 0.1 * gradient
@@ -158,26 +171,18 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample:
     """Estimate the rules' accuracies over all documents, then train the scorer on their posterior labels.
 
     Vote combinations are counted over the whole table. The scorer sees at most
-    about ``sample`` documents and 10 million characters of those more likely
-    good and of those more likely bad, whole texts, chosen by a hash of their
-    ids and weighted back to their true shares.
+    about ``sample`` documents and 20 million characters, whole texts, chosen
+    by a hash of their ids.
     """
-    voted = docs.select(
-        F.col(f"`{id_col}`").alias("id"),
-        F.col(f"`{text_col}`").alias("text"),
-        per_text(lambda: rule_votes, "string", pa.string())(F.col(f"`{text_col}`")).alias("votes"),
-    )
-    patterns = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}
-    votes = estimate_votes(patterns)
-    posterior = {p: votes.posterior(p) for p in patterns}
-    likely_good = F.col("votes").isin([p for p in posterior if posterior[p] >= 0.5])
-    rows = bounded_sample(voted, likely_good, "id", "text", sample, TRAIN_CHARS).collect()
-    good = np.array([votes.posterior(rule_votes(r["text"])) for r in rows])
-    return train([r["text"] for r in rows], good, np.array([1 / r["rate"] for r in rows]), votes)
+    votes = per_text(lambda: rule_votes, "string", pa.string())(F.col(f"`{text_col}`"))
+    patterns = {r["votes"]: r["count"] for r in docs.select(votes.alias("votes")).groupBy("votes").count().collect()}
+    model = estimate_votes(patterns)
+    rows = bounded_sample(docs, F.lit(1), id_col, text_col, sample, TRAIN_CHARS).collect()
+    return train([r["text"] for r in rows], np.array([model.posterior(rule_votes(r["text"])) for r in rows]), model)
 
 
 def scorer(model: QualityModel):
-    """A function from a text to (score, votes)."""
+    """A function from a text to its score."""
 
     def make():
         weights = model.weights
@@ -187,11 +192,11 @@ def scorer(model: QualityModel):
 
         values = Remembered(weight)
 
-        def score(text: str | None) -> tuple[float, str]:
+        def score(text: str | None) -> float:
             words = (text or "").split()
             z = model.bias + text_sums(words, values.__getitem__) if words else -500.0
             values.trim()
-            return 1 / (1 + exp(-max(-500.0, min(z, 500.0)))), rule_votes(text)
+            return 1 / (1 + exp(-max(-500.0, min(z, 500.0))))
 
         return score
 
@@ -199,11 +204,11 @@ def scorer(model: QualityModel):
 
 
 def quality_column(model: QualityModel, text: Column | str) -> Column:
-    """Struct (score, votes): quality from 0 to 1 and the rules' votes. Null and blank texts score 0."""
-    return per_text(scorer(model), RESULT, pa.struct([("score", pa.float64()), ("votes", pa.string())]))(text)
+    """Quality from 0 to 1. Null and blank texts score 0."""
+    return per_text(scorer(model), "double", pa.float64())(text)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents whose quality is under ``threshold``; columns and other rows stay as they are."""
     result = spare_name(docs, "quality")
-    return docs.withColumn(result, quality_column(model, F.col(f"`{text_col}`"))).where(F.col(f"{result}.score") >= threshold).drop(result)
+    return docs.withColumn(result, quality_column(model, F.col(f"`{text_col}`"))).where(F.col(result) >= threshold).drop(result)

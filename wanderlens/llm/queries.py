@@ -67,10 +67,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document, learnt from rules alone, with the rules' votes."""
+    """Quality score of every document, learnt from rules alone."""
     docs = table(spark, folder, "documents")
-    found = docs.select("doc_id", quality.quality_column(quality.fit(docs), "text").alias("found"))
-    return found.select("doc_id", "found.score", F.when(F.col("found.score") >= 0.5, 1).otherwise(0).alias("predicted"), "found.votes")
+    found = docs.select("doc_id", quality.quality_column(quality.fit(docs), "text").alias("score"))
+    return found.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
