@@ -14,6 +14,7 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 CODE_BITS = 4
 SHINGLE_WORDS = 5
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _probe_order() -> np.ndarray:
@@ -35,11 +36,13 @@ def fingerprinter(words: int = SHINGLE_WORDS):
             tokens = (text or "").lower().encode("utf-8", "surrogatepass").split()
             if not tokens:
                 return ""
-            joined = b" ".join(tokens)
-            ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1) - 1
+            word = np.fromiter(map(digest, tokens), np.uint64, len(tokens))
             n = max(1, len(tokens) - words + 1)
-            starts = [0, *(ends[: n - 1] + 1).tolist()]
-            hashes = np.array([digest(joined[a:b]) for a, b in zip(starts, ends[-n:].tolist())], np.uint64)
+            hashes = word[:n]
+            for k in range(1, min(words, len(tokens))):
+                hashes = hashes * FACTOR + word[k : k + n]
+            hashes = (hashes ^ (hashes >> np.uint64(32))) * FACTOR
+            hashes ^= hashes >> np.uint64(29)
             hashes.sort()
             bins = (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
             least = np.flatnonzero(np.diff(bins, prepend=-1))  # the smallest hash of each bin

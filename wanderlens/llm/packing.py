@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wanderlens.llm.tokens import TokenIds
+from wanderlens.llm.tokens import token_ids
 from wanderlens.session import stored
 
 WINDOW = 2048
@@ -88,7 +88,7 @@ class Packer:
 def _pack_partition(folder: str | None, size: int, limit: int, padding: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, window, held = TaskContext.get().partitionId(), 0, 0
-        coder, packer = TokenIds(folder), Packer(size, limit, padding)
+        coder, packer = token_ids(folder), Packer(size, limit, padding)
         end, rows = END_ID.to_bytes(4, "little"), []
 
         def lay(pieces: list, is_open: bool) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import lru_cache
+from struct import pack
 
 import tiktoken
 
@@ -30,10 +32,20 @@ class TokenIds:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         coder = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._whole = lambda text: b"".join([i.to_bytes(4, "little") for i in coder.encode_ordinary(text)])
-        self._after_space = Remembered(lambda part: self._whole(" " + part))
+        self._coder = coder
+        self._after_space = Remembered(lambda part: self._whole(" " + part), entries=600_000)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self._coder.encode_ordinary(text)
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         first, *rest = SAFE_CUT.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         self._after_space.trim()
         return self._whole(first) + b"".join(map(self._after_space.__getitem__, rest))
+
+
+@lru_cache(maxsize=2)
+def token_ids(folder: str | None = None) -> TokenIds:
+    """A process's own :class:`TokenIds`, kept with what it remembers from one task to the next."""
+    return TokenIds(folder)
