@@ -18,6 +18,7 @@ GOOD, ABSTAIN, BAD = "+", "0", "-"
 SYMBOLS = re.compile(r"[^\w\s.,;:'\"()?!-]")
 EM_ROUNDS = 200
 FALSE_ALARMS = 0.002
+UNNOTICED = 0.25
 TRAIN_DOCS = 5000
 TRAIN_CHARS = 20_000_000
 ROUNDS = 100
@@ -77,12 +78,15 @@ def estimate_votes(patterns: dict[str, int], rounds: int = EM_ROUNDS) -> VoteMod
     keeps chances above zero. Different faults set off different rules, so the
     rules alone cannot tell a rare fault from a rule that errs: a rule is taken
     to object to one good text in 500 at most, and to abstain as often on good
-    texts as on bad ones. Without texts the first belief is the result.
+    texts as on bad ones, and no more than one bad text in five escapes them
+    all. Without texts the first belief is the result.
     """
     rules = len(next(iter(patterns), ""))
     start = np.tile([[0.3, 0.1, 0.6], [FALSE_ALARMS, 0.1, 0.9 - FALSE_ALARMS]], (rules, 1, 1))
     model = VoteModel(0.8, start)
     total = sum(patterns.values())
+    objected = sum(n for p, n in patterns.items() if BAD in p) / max(total, 1)
+    fewest_good = min(0.99, max(0.01, 1 - (1 + UNNOTICED) * objected))
     codes = np.array([[(BAD + ABSTAIN + GOOD).index(v) for v in p] for p in patterns], np.int64).reshape(len(patterns), rules)
     counts = np.array(list(patterns.values()), float)
     for _ in range(rounds if total else 0):
@@ -98,7 +102,7 @@ def estimate_votes(patterns: dict[str, int], rounds: int = EM_ROUNDS) -> VoteMod
         chances[:, :, 1] = np.clip(abstains, 1e-3, 0.9)[:, None]
         chances[:, :, [0, 2]] *= ((1 - chances[:, :, 1]) / chances[:, :, [0, 2]].sum(axis=2))[:, :, None]
         previous = model.prior
-        model = VoteModel(float(np.clip(weight[1].sum() / total, 0.01, 0.99)), chances)
+        model = VoteModel(float(np.clip(weight[1].sum() / total, fewest_good, 0.99)), chances)
         if abs(model.prior - previous) < 1e-7:
             break
     return model
