@@ -151,7 +151,8 @@ def test_upsert_is_idempotent_and_equals_dedupe(spark, scratch_dir):
     bounds = [span[0], mid, span[1] + dt.timedelta(seconds=1)]
     store = os.path.join(scratch_dir, "store")
     upsert_intervals(spark, checkins, cities, bounds[:2], store)
-    table = upsert_intervals(spark, checkins, cities, bounds, store)
+    # A later call that names only the new interval.
+    table = upsert_intervals(spark, checkins, cities, bounds[1:], store)
     assert merged_intervals(spark, store).count() == 2
     want = C.dedupe_checkins(spark, folder)
     assert table.count() == want.count()
@@ -159,10 +160,11 @@ def test_upsert_is_idempotent_and_equals_dedupe(spark, scratch_dir):
     assert got == {r["checkin_id"]: r["seq"] for r in want.collect()}
     again = upsert_intervals(spark, checkins, cities, bounds, store)
     assert again.count() == table.count()
-    from wanderlens.operators.upsert import compact, current_table, located_schema
+    from wanderlens.operators.upsert import compact, current_table, located_schema, stored_rows
 
     schema = located_schema(checkins)
-    compact(spark, store, schema, into_batch=10_000)
+    compact(spark, store, schema)
+    assert stored_rows(spark, store, schema).count() == table.count()
     compacted = {r["checkin_id"]: (r["seq"], r["city"]) for r in current_table(spark, store, schema).collect()}
     assert compacted == {r["checkin_id"]: (r["seq"], r["city"]) for r in table.collect()}
 
@@ -253,6 +255,18 @@ def test_hotspots_cover_dense_cells(spark):
     assert not any(math.isnan(r["center_lon"]) for r in spots)
 
 
+def test_a_long_chain_of_cells_is_one_hotspot(spark):
+    from wanderlens.operators.hotspots import connected_cells
+
+    chain = [(i, 10 + i % 2) for i in range(350)]
+    apart = [(100, 500), (101, 501), (400, 900)]
+    cells = spark.createDataFrame([(a, b, 30) for a, b in chain + apart], "ci int, cj int, n bigint")
+    groups: dict[int, set] = {}
+    for r in connected_cells(cells, 0.1).collect():
+        groups.setdefault(r["label"], set()).add((r["ci"], r["cj"]))
+    assert sorted(map(len, groups.values())) == [1, 2, 350]
+
+
 def test_reference_sql_names_are_registered_reports():
     names = set(reference_sql())
     for n in names:

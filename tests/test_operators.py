@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wanderlens.operators import counts, sentiment, sessions
 from wanderlens.operators.nearest import NO_CITIES_MESSAGE, approx_assign_nearest_city, assign_nearest_city
 from wanderlens.operators.paths import path_legs, path_lengths
+from wanderlens.functions.geo import haversine_km
 from wanderlens.operators.ranking import global_rank, top_k
 
 CHECKIN_SCHEMA = (
@@ -173,6 +174,21 @@ def test_global_rank_is_dense_and_ordered_across_partitions(spark):
     assert [r["rank"] for r in top_k(df, [F.asc("k")], 3).orderBy("rank").collect()] == [1, 2, 3]
 
 
+def test_ranks_of_many_rows_with_other_columns_are_complete(spark, scratch_dir):
+    rows = spark.range(200_000).select(
+        F.concat(F.lit("s"), "id").alias("session_id"), (F.col("id") % 40).alias("n"), F.rand(3).alias("distance_km")
+    )
+    global_rank(rows, [F.desc("n"), F.asc("session_id")]).write.parquet(f"{scratch_dir}/ranked")
+    ranks = spark.read.parquet(f"{scratch_dir}/ranked").agg(F.count("rank"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(ranks) == (200_000, 200_000, 1, 200_000)
+
+
+def test_distance_of_a_missing_point_is_null(spark):
+    points = spark.createDataFrame([(1.0, 2.0, None, 3.0), (1.0, 2.0, float("nan"), 3.0), (1.0, 2.0, 1.0, 2.0)], "a double, b double, c double, d double")
+    for args in (("a", "b", "c", "d"), tuple(map(F.col, "abcd"))):
+        assert [r[0] for r in points.select(haversine_km(*args)).collect()] == [None, None, 0.0]
+
+
 WORDS = "list string, line_no bigint, word string"
 
 

@@ -34,7 +34,9 @@ def haversine_km(
         F.sin(dlam / 2), 2
     )
     a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
-    return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+    # The clamp skips nulls and NaN, so the sum of the inputs brings them back.
+    known = F.lit(0.0) * (lat1 + lon1 + lat2 + lon2)
+    return F.nanvl(F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a)) + known, F.lit(None).cast("double"))
 
 
 def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float) -> str:
@@ -44,7 +46,8 @@ def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float)
         f"least(greatest(pow(sin(radians({q[2]} - {q[0]}) / 2), 2) + cos(radians({q[0]})) * cos(radians({q[2]}))"
         f" * pow(sin(radians({q[3]} - {q[1]}) / 2), 2), 0.0D), 1.0D)"
     )
-    return f"{2.0 * radius_km!r}D * atan2(sqrt({a}), sqrt(1.0D - {a}))"
+    known = f"0.0D * ({' + '.join(q)})"
+    return f"nanvl({2.0 * radius_km!r}D * atan2(sqrt({a}), sqrt(1.0D - {a})) + {known}, cast(null as double))"
 
 
 def valid_point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:

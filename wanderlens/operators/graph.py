@@ -68,5 +68,7 @@ def pagerank(
         ).first()["d"]
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still moved by {delta} after {it} steps; raise max_iter or tol")
     total = x.agg(F.sum("x").alias("t"))
     return x.crossJoin(total).select("node", (F.col("x") / F.col("t")).alias("score"))

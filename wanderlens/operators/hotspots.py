@@ -3,10 +3,7 @@
 Grid-density clustering: points fall in cells of ``cell_deg`` degrees; a
 cell is dense when it holds at least ``min_rows`` check-ins; dense cells
 that touch (8-neighbourhood, longitude wrapping) form one hotspot. The
-connected components come from iterative min-label propagation over the
-dense-cell adjacency, a DataFrame join per step with a reliable checkpoint
-per round; the number of dense cells is bounded by the grid, not by the
-number of check-ins. Each hotspot reports its size, activity and a centroid
+number of dense cells is bounded by the grid, not by the number of check-ins. Each hotspot reports its size, activity and a centroid
 computed from the mean unit vector of its points (correct across the
 antimeridian).
 """
@@ -17,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import valid_point
+from wanderlens.operators.components import connected_components
 from wanderlens.operators.nearest import cell_of
 from wanderlens.operators.ranking import global_rank
+from wanderlens.session import stored
 
 DEFAULT_CELL_DEG = 0.1
 DEFAULT_MIN_ROWS = 20
@@ -40,11 +39,11 @@ def dense_cells(checkins: DataFrame, cell_deg: float, min_rows: int) -> DataFram
     return points.groupBy("ci", "cj").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
 
 
-def connected_cells(cells: DataFrame, cell_deg: float, max_rounds: int = 200) -> DataFrame:
+def connected_cells(cells: DataFrame, cell_deg: float) -> DataFrame:
     """(ci, cj, label): label is the least cell id of the cell's connected component."""
     nlon = round(360.0 / cell_deg)
     cid = F.col("ci").cast("bigint") * F.lit(nlon) + F.col("cj")
-    nodes = cells.select("ci", "cj", cid.alias("id")).checkpoint()
+    nodes = stored(cells.select("ci", "cj", cid.alias("id")), "dense-cells")
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     nbr = (
         nodes.select("id", "ci", "cj", F.explode(offsets).alias("di"))
@@ -57,22 +56,9 @@ def connected_cells(cells: DataFrame, cell_deg: float, max_rounds: int = 200) ->
             ),
         )
     )
-    edges = nbr.join(nodes.select(F.col("id").alias("nid")), "nid").select("id", "nid").checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        incoming = edges.join(labels.withColumnRenamed("id", "nid"), "nid").groupBy("id").agg(
-            F.min("label").alias("nl")
-        )
-        updated = (
-            labels.join(incoming, "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_chg"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_chg")).limit(1).count()
-        labels = updated.drop("_chg")
-        if changed == 0:
-            break
-    return nodes.join(labels, "id").select("ci", "cj", "label")
+    edges = nbr.join(nodes.select(F.col("id").alias("nid")), "nid").select("id", "nid")
+    groups = connected_components(edges).withColumnRenamed("node", "id")
+    return nodes.join(groups, "id", "left").select("ci", "cj", F.coalesce("component", "id").alias("label"))
 
 
 def checkin_hotspots(

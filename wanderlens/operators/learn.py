@@ -34,11 +34,11 @@ def _features(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).drop("_w")
 
 
-def polarity_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def polarity_pipeline(num_features: int = 1 << 18, min_posts: int = 2) -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features", minDocFreq=min_posts),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
     )
@@ -49,6 +49,8 @@ def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tu
 
     The regularisation strength is chosen on a validation split of the
     training posts, so a text without usable signal falls back to the prior.
+    Accuracy is measured on a fifth of the posts; the model that predicts is
+    then fitted on all of them. Words found in a single post are ignored.
 
     ``scored`` holds unique posts with ``post_id, text, score, polarity`` and
     ``n_matches``. Returns (predictions, held-out accuracy) where predictions
@@ -71,6 +73,8 @@ def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tu
     model = tuner.fit(train).bestModel
     judged = model.transform(test)
     acc = judged.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()["a"]
+    lr.setRegParam(model.stages[-1].getRegParam())
+    model = pipeline.fit(labelled)
     unmatched = feats.where(F.col("n_matches") == 0)
     out = model.transform(unmatched).select(
         "post_id",

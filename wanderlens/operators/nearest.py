@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
+from wanderlens.session import stored
 
 DEFAULT_CELL_DEG = 1.0
 DEFAULT_COARSE_DEG = 10.0
@@ -178,15 +179,13 @@ def city_candidates(
     )
 
 
-def _lookup(candidates: DataFrame, max_broadcast: int, cached: list | None = None) -> DataFrame:
+def _lookup(candidates: DataFrame, max_broadcast: int) -> DataFrame:
     """Broadcast the candidate lists when their measured size is small.
 
-    The lists are cached while they are measured and used; a caller that
-    passes ``cached`` gets the cached table appended, to release it when done.
+    They are written once to the shared folder, so a table that grows within a
+    session never meets the lists of an earlier query.
     """
-    candidates = candidates.cache()
-    if cached is not None:
-        cached.append(candidates)
+    candidates = stored(candidates, "city-candidates")
     total = candidates.select(F.coalesce(F.sum(F.size("cands")), F.lit(0)).alias("n")).first()["n"]
     return F.broadcast(candidates) if total <= max_broadcast else candidates
 
@@ -200,20 +199,18 @@ def assign_nearest_city(
     coarse_deg: float = DEFAULT_COARSE_DEG,
     with_distance: bool = False,
     max_broadcast: int = BROADCAST_MAX_CANDIDATES,
-    cached: list | None = None,
 ) -> DataFrame:
     """Add ``city`` and ``country`` of the nearest city to every row of ``points``.
 
     Rows without a valid point get nulls. With ``with_distance`` the result
     also carries ``city_ord`` and ``distance_km``. Raises (when evaluated) if
-    there is no city with a valid point. ``cached``, when given, collects the
-    cached candidate table so a long-running caller can unpersist it.
+    there is no city with a valid point.
     """
     ok = valid_point(lat, lon)
     ci, cj = cell_of(F.col(lat), F.col(lon), cell_deg)
     keyed = points.withColumn("_ci", F.when(ok, ci)).withColumn("_cj", F.when(ok, cj))
     cells = keyed.where(F.col("_ci").isNotNull()).select(F.col("_ci").alias("ci"), F.col("_cj").alias("cj")).distinct()
-    lookup = _lookup(city_candidates(cells, cities, cell_deg, coarse_deg), max_broadcast, cached)
+    lookup = _lookup(city_candidates(cells, cities, cell_deg, coarse_deg), max_broadcast)
     lookup = lookup.withColumnRenamed("ci", "_ci").withColumnRenamed("cj", "_cj")
     joined = keyed.join(lookup, ["_ci", "_cj"], "left")
     best = F.array_min(

@@ -3,7 +3,8 @@
 ``Window.orderBy`` with no partition moves every row to one task. A global
 rank over a unique order is instead computed from a range-partitioned sort:
 each row's position inside its sorted partition plus the number of rows in
-all earlier partitions (a table with one row per partition).
+all earlier partitions (a table with one row per partition). The sorted rows
+are written once, so that rows are counted and numbered in the same partitions.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wanderlens.session import stored
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` (which must be unique)."""
     sorted_df = df.orderBy(*order)
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_pid", F.spark_partition_id()
+    tagged = stored(
+        sorted_df.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id()), "sorted"
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, safe for a global window.

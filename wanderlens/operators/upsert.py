@@ -7,8 +7,8 @@ The current table keeps, per checkin_id, the row with the latest
 received_at, then the highest seq, over all slices - an aggregation Spark
 combines map-side. Keeping the latest row is idempotent, so merging a batch
 twice changes nothing. A log of merged received_at intervals lets a
-restarted job skip the intervals already merged. ``compact`` rewrites the
-log as a single slice when it has grown long.
+restarted job skip the intervals already merged. ``compact`` writes the
+current table as one slice and lets readers start from it.
 """
 
 from __future__ import annotations
@@ -39,10 +39,24 @@ def located_schema(checkins: DataFrame) -> T.StructType:
     )
 
 
+def _compacted(spark: SparkSession, store: str) -> list[int]:
+    """Slices that hold the whole table as it was when they were written."""
+    return _batch_ids(spark, os.path.join(store, "compacted"), "v=")
+
+
+def _next_slice(spark: SparkSession, store: str) -> int:
+    """A slice number above all finished ones; an unfinished attempt's number is used again."""
+    return 1 + max([-1, *_batch_ids(spark, os.path.join(store, "log"), "v="), *_compacted(spark, store)])
+
+
+def stored_rows(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All stored rows since the last compaction."""
+    return BatchLog(os.path.join(store, "rows")).read(spark, schema, since=max([0, *_compacted(spark, store)]))
+
+
 def current_table(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """One row per checkin_id: the latest received_at, then highest seq, over all merged rows."""
-    rows = BatchLog(os.path.join(store, "rows")).read(spark, schema)
-    return latest_per_key(rows, "checkin_id", ["received_at", "seq"]).select(*schema.fieldNames())
+    return latest_per_key(stored_rows(spark, store, schema), "checkin_id", ["received_at", "seq"]).select(*schema.fieldNames())
 
 
 def upsert_intervals(
@@ -55,33 +69,30 @@ def upsert_intervals(
     """Merge the rows received in each interval [bounds[i], bounds[i+1]) in turn; return the table.
 
     ``store`` holds the row log (``store/rows``) and the log of merged
-    intervals (``store/log``). Intervals already logged are skipped.
+    intervals (``store/log``). An interval that was merged before, in this call
+    or an earlier one, is skipped; one that only overlaps others is merged.
     """
     schema = located_schema(checkins)
     rows = BatchLog(os.path.join(store, "rows"))
     log_dir = os.path.join(store, "log")
-    done = set(_batch_ids(spark, log_dir, "v="))
-    for i in range(len(bounds) - 1):
-        if i in done:
+    micros = [F.unix_micros("received_from"), F.unix_micros("received_until")]
+    done = {tuple(r) for r in merged_intervals(spark, store).select(*micros).collect()}
+    for lo, hi in zip(bounds, bounds[1:]):
+        span = tuple(spark.range(1).select(F.unix_micros(F.lit(lo)), F.unix_micros(F.lit(hi))).first())
+        if span in done:
             continue
-        lo, hi = bounds[i], bounds[i + 1]
+        i = _next_slice(spark, store)
         batch = checkins.where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
-        cached: list = []
-        rows.write(assign_nearest_city(batch, cities, cached=cached).select(*schema.fieldNames()), i)
-        for table in cached:
-            table.unpersist()
+        rows.write(assign_nearest_city(batch, cities).select(*schema.fieldNames()), i)
         Snapshots(log_dir).write(spark.createDataFrame([(i, lo, hi)], LOG_SCHEMA), i)
     return current_table(spark, store, schema)
 
 
-def compact(spark: SparkSession, store: str, schema: T.StructType, into_batch: int) -> None:
-    """Rewrite the current table as log slice ``into_batch``, for a log that has grown long.
-
-    Older slices stay in place and are superseded: the compacted slice holds
-    the same latest rows, so reading the log gives the same table.
-    """
-    table = current_table(spark, store, schema)
-    BatchLog(os.path.join(store, "rows")).write(table, into_batch)
+def compact(spark: SparkSession, store: str, schema: T.StructType) -> None:
+    """Write the current table as one slice, from which readers start from now on."""
+    table, i = current_table(spark, store, schema), _next_slice(spark, store)
+    BatchLog(os.path.join(store, "rows")).write(table, i)
+    Snapshots(os.path.join(store, "compacted")).write(spark.range(1), i)
 
 
 def merged_intervals(spark: SparkSession, store: str) -> DataFrame:

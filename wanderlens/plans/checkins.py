@@ -223,12 +223,12 @@ def city_daily_users(spark: SparkSession, folder: str) -> DataFrame:
     return df.groupBy("city", "country", "local_date").agg(F.count_distinct("user_id").alias("n_users"))
 
 
-def approx_city_daily_users(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct users per assigned city and local day."""
+def approx_city_daily_users(spark: SparkSession, folder: str, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per assigned city and local day; small groups are counted exactly."""
     df = _located_local(spark, folder).withColumn("local_date", F.to_date("local_time"))
     df = df.where(F.col("city").isNotNull() & F.col("local_date").isNotNull())
     return df.groupBy("city", "country", "local_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("double").alias("n_users")
     )
 
 
@@ -406,14 +406,13 @@ def next_city_moves(spark: SparkSession, folder: str, train_fraction: float = 0.
 def next_city_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Per origin city, the most likely next city learnt from earlier session moves.
 
-    The model is fitted on the earliest 80% of moves by time, with its
-    smoothing chosen on the latest part of those; the remaining 20% are
-    left for measuring accuracy.
+    The smoothing is chosen on the latest fifth of the moves by time; the model
+    is then fitted on all of them.
     """
     from wanderlens.operators.learn import fit_next_city
 
-    train, _ = next_city_moves(spark, folder)
-    model, _ = fit_next_city(train)
+    earlier, later = next_city_moves(spark, folder)
+    model, _ = fit_next_city(earlier.unionByName(later))
     model = model.where(F.col("rank") == 1)
     return model.select(
         "from_city",

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 CHECKIN_FIELDS = (
     "checkin_id",
@@ -63,10 +63,6 @@ def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
-def _nullable_empty(raw: Column) -> Column:
-    return F.when(raw == "", F.lit(None)).otherwise(raw)
-
-
 def _int_check(raw: Column, bits: str = "int") -> tuple[Column, Column]:
     """(value, ok) for an integer field that may be empty."""
     value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(bits))

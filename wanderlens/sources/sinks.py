@@ -26,10 +26,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def write_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
+def write_text(lines: DataFrame, path: str) -> None:
     """Write a one-column DataFrame of lines as text, replacing earlier output."""
-    out = lines.coalesce(1) if single_file else lines
-    out.write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").text(path)
+
+
+def write_sorted_file(rows: DataFrame, line: Column, order: Column, path: str) -> None:
+    """Write ``line`` of every row as one text file in ascending ``order``; for small reports.
+
+    The rows are sorted after they have come together, so the order does not
+    depend on where they were.
+    """
+    write_text(rows.select(order.alias("_o"), line.alias("value")).repartition(1).sortWithinPartitions("_o").select("value"), path)
 
 
 def write_rows(df: DataFrame, path: str, order: list[str], n: int = 0) -> None:
@@ -44,19 +52,14 @@ def write_rows(df: DataFrame, path: str, order: list[str], n: int = 0) -> None:
 
 def write_histogram(histogram: DataFrame, path: str) -> None:
     """Lines 'size, sessions' in ascending size, every bin included, as one file."""
-    lines = histogram.orderBy("n_checkins").select(
-        F.concat_ws(", ", F.col("n_checkins").cast("string"), F.col("n_sessions").cast("string")).alias("value")
-    )
-    write_text(lines, path, single_file=True)
+    line = F.concat_ws(", ", F.col("n_checkins").cast("string"), F.col("n_sessions").cast("string"))
+    write_sorted_file(histogram, line, F.col("n_checkins"), path)
 
 
 def write_city_sentiment(totals: DataFrame, path: str) -> None:
     """Lines 'city weekday<TAB>sum' sorted by the text 'city weekday' (code point order)."""
     key = F.concat_ws(" ", "city", "weekday")
-    lines = totals.orderBy(key).select(
-        F.concat(key, F.lit("\t"), F.col("polarity_sum").cast("string")).alias("value")
-    )
-    write_text(lines, path, single_file=True)
+    write_sorted_file(totals, F.concat(key, F.lit("\t"), F.col("polarity_sum").cast("string")), key, path)
 
 
 def write_session_lines(ranked: DataFrame, checkins: DataFrame, path: str) -> None:
@@ -79,4 +82,4 @@ def write_session_lines(ranked: DataFrame, checkins: DataFrame, path: str) -> No
     piece = F.struct(F.col("_c").isNull().alias("_n"), F.col("_c").alias("_c"), F.col("_text").alias("_text"))
     lines = chunks.groupBy("session_id", "rank").agg(F.array_sort(F.collect_list(piece)).alias("_p"))
     text = F.concat(F.lit("["), F.array_join(F.transform("_p", lambda x: x["_text"]), ", "), F.lit("]"))
-    write_text(lines.orderBy("rank").select(text.alias("value")), path, single_file=True)
+    write_sorted_file(lines, text, F.col("rank"), path)

@@ -9,28 +9,39 @@ the lines of every file in file order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bits left for the position of a line inside one read split.
+# Bits of monotonically_increasing_id that count rows within a partition.
 _POSITION_BITS = 33
+# Bits of a line number for the place within a file, the rest numbering the files.
+_FILE_BITS = 42
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Lines of text files (any Hadoop URI, globs allowed) as ``line_no, file, line``.
 
-    ``line_no`` orders lines within a file: the split's byte offset scaled
-    above the line's position in that split. Numbers are not consecutive.
+    ``line_no`` is unique over all files and orders lines by file path, then by
+    place in the file. Numbers are not consecutive.
     """
-    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+    lines = spark.read.option("lineSep", "\n").text(list(paths))
+    # The two ways Spark names a file differ in the slashes after the scheme.
+    names = sorted({re.sub(r"^(\w+):/+", r"\1:/", name) for name in lines.inputFiles()})
+    files = spark.createDataFrame(list(zip(names, range(len(names)))), "_name string, _file_no bigint")
+    raw = lines.select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    line_no = F.col("_block") * F.lit(1 << 12) + position
-    return raw.select(line_no.alias("line_no"), "file", F.col("value").alias("line"))
+    # A split has at most as many lines as bytes, so twice its offset leaves room for each.
+    file_no = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("unlisted file: "), "file")).cast("bigint"))
+    line_no = file_no * F.lit(1 << _FILE_BITS) + 2 * F.col("_block") + position
+    name = F.regexp_replace("file", r"^(\w+):/+", "$1:/")
+    return raw.join(F.broadcast(files), name == F.col("_name"), "left").select(line_no.alias("line_no"), "file", F.col("value").alias("line"))
 
 
 def read_word_list_files(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:
