@@ -108,10 +108,6 @@ def identifier(model: LanguageModel):
 
         return identify
 
-        return identify
-
-        return identify
-
     return make
 
 
