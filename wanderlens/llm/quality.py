@@ -198,7 +198,9 @@ def scorer(model: QualityModel):
 
         def score(text: str | None) -> float:
             words = (text or "").split()
-            z = model.bias + text_sums(words, values.__getitem__) if words else -500.0
+            if not words:
+                return 0.0
+            z = model.bias + text_sums(words, values.__getitem__)
             values.trim()
             return 1 / (1 + exp(-max(-500.0, min(z, 500.0))))
 
