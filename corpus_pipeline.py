@@ -16,7 +16,7 @@ from wanderlens.session import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not find toxic."""
-    model = toxicity.fit(queries.labelled(docs, queries.table(spark, folder, "labels")))
+    model = toxicity.fit(docs, queries.table(spark, folder, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 

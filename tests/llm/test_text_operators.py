@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from wanderlens.llm import language, minhash, mixing, packing, personal, quality, search, simhash, toxicity
+from wanderlens.llm.features import bounded_sample, labelled_sample
 from wanderlens.llm.tokens import token_ids
 
 SCHEMA = "doc_id bigint, text string, source string, mix string, turn int"
@@ -235,7 +236,10 @@ def test_toxicity_finds_documents_and_sentences(spark, docs):
         if i % 3 == 0:
             parts[rng.randrange(6)] = f"You {rng.choice(['blorg', 'snarfle'])} {rng.choice(WORDS)}."
         rows.append((i, " ".join(parts), int(i % 3 == 0)))
-    model = toxicity.fit(spark.createDataFrame([*rows[:200], (999, None, 1), (998, "x", None)], "doc_id bigint, text string, toxic int"))
+    known = [*rows[:200], (999, None, 1), (998, "x", None), (None, "x", 1)]
+    texts = spark.createDataFrame([(i, text) for i, text, _ in known], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in known], "doc_id bigint, toxic int")
+    model = toxicity.fit(texts, labels)
     score = toxicity.scorer(model)()
     assert all((score(text)[0] >= 0.5) == (toxic == 1) for _, text, toxic in rows[200:])
     text = "All is well. You snarfle river. Good night."
@@ -244,6 +248,15 @@ def test_toxicity_finds_documents_and_sentences(spark, docs):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_training_samples_stay_bounded(spark):
+    rows = [(i if i % 2 else None, f"text number {i}", i % 2) for i in range(4000)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    sizes = {r["group"]: r["count"] for r in bounded_sample(texts, F.col("toxic"), "doc_id", "text", 100, 10**6).groupBy("group").count().collect()}
+    assert all(50 < sizes[label] < 200 for label in (0, 1))
+    picked = labelled_sample(texts, texts, "doc_id", "text", "toxic", 100, 10**6)
+    assert 50 < picked.count() < 200 and {r["rate"] for r in picked.collect()} == {100 / 2000}
+
+
 def test_quality_is_learnt_without_labels(spark, docs):
     rng = random.Random(11)
     pairs = [a + b for a in WORDS for b in WORDS]

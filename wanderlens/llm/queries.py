@@ -51,16 +51,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with their toxicity label; without a label a document is left out."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document and the sentences behind it; the model never sees the held-out fifth."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = F.coalesce(id_remainder(5) == 0, F.lit(False))
-    model = toxicity.fit(labelled(docs, labels.where(~held_out)))
+    model = toxicity.fit(docs, labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_column(model, "text").alias("found"))
     predicted = F.when(F.col("found.score") >= 0.5, 1).otherwise(0)
     return found.select("doc_id", "held_out", "found.score", predicted.alias("predicted"), "found.sentences")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wanderlens.llm.features import LETTERS, bounded_sample
+from wanderlens.llm.features import LETTERS, labelled_sample
 from wanderlens.llm.texts import Remembered, per_text, spare_name
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -101,14 +101,16 @@ def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, rounds: i
     return ToxicityModel(float(w[-1]), {f: float(w[i]) for f, i in names.items() if w[i] > 0})
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = TRAIN_DOCS) -> ToxicityModel:
-    """Train on labelled documents (label 0 or 1; null labels and texts are skipped).
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = TRAIN_DOCS
+) -> ToxicityModel:
+    """Train on the documents that ``labels`` marks 0 or 1 (null ids, labels and texts are skipped).
 
     At most about ``sample`` documents and 10 million characters of each class
     are used, whole texts, chosen by a hash of their ids and weighted back to
     the classes' true shares. Without any usable row every text scores near 0.
     """
-    rows = bounded_sample(docs, F.col(f"`{label_col}`").cast("int"), id_col, text_col, sample, TRAIN_CHARS).collect()
+    rows = labelled_sample(docs, labels, id_col, text_col, label_col, sample, TRAIN_CHARS).collect()
     labels = np.array([r["group"] for r in rows]) == 1
     return train([r["text"] for r in rows], labels, np.array([1 / r["rate"] for r in rows]))
 
