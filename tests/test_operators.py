@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wanderlens.operators import counts, sentiment, sessions
-from wanderlens.operators.nearest import NO_CITIES_MESSAGE, approx_assign_nearest_city, assign_nearest_city
+from wanderlens.operators.nearest import NO_CITIES_MESSAGE, assign_nearest_city
 from wanderlens.operators.paths import path_legs, path_lengths
 from wanderlens.functions.geo import haversine_km
 from wanderlens.operators.ranking import global_rank, top_k
@@ -79,10 +79,13 @@ def test_bucketed_path_equals_plain_lag_on_a_long_session(spark):
     assert legs.agg(F.sum("leg_km")).first()[0] == pytest.approx(want, rel=1e-9)
 
 
-def _hav(lat1, lon1, lat2, lon2, r=6372.8):
+def _half_chord(lat1, lon1, lat2, lon2):
     p1, p2 = np.radians(lat1), np.radians(lat2)
-    a = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
-    a = min(max(a, 0.0), 1.0)
+    return np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+
+
+def _hav(lat1, lon1, lat2, lon2, r=6372.8):
+    a = min(max(_half_chord(lat1, lon1, lat2, lon2), 0.0), 1.0)
     return 2 * r * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
 
 
@@ -94,6 +97,19 @@ def test_path_functions_accept_other_groups(spark):
     assert path_legs(df, ["user_id"], ["utc_time", "seq"], hours).count() == 21
 
 
+def test_session_distances_scan_the_table_once(spark, scratch_dir):
+    _session_cases(spark).write.mode("overwrite").parquet(scratch_dir)
+    plan = sessions.session_distances(spark.read.parquet(scratch_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_rows_off_the_path_count_for_the_session_only(spark):
+    rows = [("s", T0, 0.0, 0.0, 1), ("s", None, 0.0, 50.0, 2), ("s", T0, None, None, 3), ("s", T0, 0.0, 1.0, 4), ("t", None, 1.0, 1.0, 5)]
+    df = spark.createDataFrame(rows, "session_id string, utc_time timestamp_ntz, lat double, lon double, seq bigint")
+    got = {r["session_id"]: (r["n_rows"], r["n_points"], r["path_km"]) for r in sessions.session_path_lengths(df).collect()}
+    assert got == {"s": (4, 2, pytest.approx(_hav(0, 0, 0, 1))), "t": (1, 0, 0.0)}
+
+
 CITY_SCHEMA = "city_ord bigint, city string, lat double, lon double, country_code string, country string"
 
 
@@ -143,20 +159,13 @@ def test_nearest_city_without_cities_fails(spark):
     assert "city" in NO_CITIES_MESSAGE
 
 
-def test_approx_nearest_city_stays_within_slack(spark):
-    rng = np.random.default_rng(5)
-    c = np.column_stack([rng.uniform(-50, 50, 200), rng.uniform(-100, 100, 200)])
-    p = np.column_stack([rng.uniform(-50, 50, 2000), rng.uniform(-100, 100, 2000)])
-    cities = spark.createDataFrame([(i, f"c{i}", float(a), float(b), "X", "Y") for i, (a, b) in enumerate(c)], CITY_SCHEMA)
-    pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(p)], "id int, lat double, lon double")
-    rows = approx_assign_nearest_city(pts, cities).collect()
-    assert len(rows) == len(p)
-    for r in rows:
-        a, b = p[r["id"]]
-        best = min(_hav(a, b, x, y) for x, y in c)
-        true_d = _hav(a, b, *c[r["city_ord"]])
-        assert r["distance_km"] == pytest.approx(true_d, rel=1e-9)
-        assert r["distance_km"] <= 1.001 * best + 1.0
+def test_nearest_city_sees_files_added_to_the_table_within_a_session(spark, scratch_dir):
+    cities = spark.createDataFrame([(0, "a", 0.0, 0.0, "X", "Y"), (1, "b", 50.0, 100.0, "X", "Y")], CITY_SCHEMA)
+    for lat, lon, city in ((1.0, 1.0, "a"), (49.0, 101.0, "b")):
+        spark.createDataFrame([(lat, lon)], "lat double, lon double").write.mode("append").parquet(scratch_dir)
+        located = assign_nearest_city(spark.read.parquet(scratch_dir), cities)
+        assert located.where(F.col("lat") == lat).first()["city"] == city
+    assert located.count() == 2
 
 
 def test_distinct_pairs_are_not_concatenated(spark):

@@ -230,37 +230,3 @@ def assign_nearest_city(
     if with_distance:
         extra += [F.col("_best.city_ord").alias("city_ord"), F.col("_best.d").alias("distance_km")]
     return out.select(*[F.col(c) for c in points.columns], *extra)
-
-
-def approx_assign_nearest_city(
-    points: DataFrame,
-    cities: DataFrame,
-    snap_deg: float = 0.005,
-    cell_deg: float = DEFAULT_CELL_DEG,
-    coarse_deg: float = DEFAULT_COARSE_DEG,
-) -> DataFrame:
-    """Nearest city up to a slack of twice the snap-cell radius (under 0.8 km by default).
-
-    Points are snapped to the centre of a ``snap_deg`` cell; the exact search
-    runs once per distinct snapped centre, and each row takes the city of its
-    centre. The returned ``distance_km`` is the true distance from the row's
-    own point to that city, at most d* + 2 * (snap-cell radius).
-    """
-    ok = valid_point("lat", "lon")
-    si, sj = cell_of(F.col("lat"), F.col("lon"), snap_deg)
-    keyed = points.where(ok).withColumn("_si", si).withColumn("_sj", sj)
-    centres = keyed.select("_si", "_sj").distinct().select(
-        "_si",
-        "_sj",
-        (F.lit(-90.0) + (F.col("_si") + F.lit(0.5)) * F.lit(snap_deg)).alias("lat"),
-        (F.lit(-180.0) + (F.col("_sj") + F.lit(0.5)) * F.lit(snap_deg)).alias("lon"),
-    )
-    chosen = assign_nearest_city(centres, cities, cell_deg=cell_deg, coarse_deg=coarse_deg, with_distance=True)
-    chosen = chosen.select("_si", "_sj", "city_ord", "city", "country")
-    coords = _valid_cities(cities).select("city_ord", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
-    return (
-        keyed.join(chosen, ["_si", "_sj"])
-        .join(coords, "city_ord")
-        .withColumn("distance_km", haversine_km("lat", "lon", "_clat", "_clon"))
-        .drop("_si", "_sj", "_clat", "_clon")
-    )

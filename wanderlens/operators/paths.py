@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from wanderlens.functions.geo import haversine_km, valid_point
 
 SEQ_BUCKET_ROWS = 1_000_000
+# Rows off the path are only counted; they are spread over this many buckets per group.
+OFF_PATH_BUCKETS = 1024
 
 
 def time_order() -> tuple[list[str], Column, Column]:
@@ -38,12 +40,14 @@ def input_order() -> tuple[list[str], Column | None, Column]:
     return ["seq"], None, F.floor(F.col("seq") / F.lit(SEQ_BUCKET_ROWS))
 
 
-def path_points(df: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Rows on a path: a valid point, plus an optional extra condition."""
+def is_path_point(keep: Column | None = None) -> Column:
+    """Whether a row is on a path: a valid point, plus an optional extra condition."""
     cond = valid_point("lat", "lon")
-    if keep is not None:
-        cond = cond & keep
-    return df.where(cond)
+    return cond if keep is None else cond & keep
+
+
+def path_points(df: DataFrame, keep: Column | None = None) -> DataFrame:
+    return df.where(is_path_point(keep))
 
 
 def with_previous(
@@ -94,41 +98,54 @@ def path_legs(
 
 
 def path_lengths(
-    points: DataFrame,
+    rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     bucket: Column,
+    on_path: Column | None = None,
+    span: str | None = None,
 ) -> DataFrame:
-    """Per group: ``path_km`` (sum of legs) and ``n_points``.
+    """Per group: ``path_km`` (sum of legs), ``n_points`` on the path and ``n_rows`` in all.
 
-    Legs inside a bucket are summed per (group, bucket) with the partial
-    aggregate, then the one leg entering each bucket is added from the bucket
-    summary, so no step holds a whole group.
+    Rows that fail ``on_path`` are counted but are not on the path. With
+    ``span``, the smallest and largest value of that column over all rows are
+    added as ``first_value`` and ``last_value``. Legs inside a bucket are summed
+    per (group, bucket), then the one leg entering each bucket is added from the
+    bucket summary, so no step holds a whole group, and one scan gives it all.
     """
     group = list(group)
     order = list(order)
-    b = points.withColumn("_b", bucket)
-    w = Window.partitionBy(*group, "_b").orderBy(*order)
+    on = F.lit(True) if on_path is None else F.coalesce(on_path, F.lit(False))
+    spread = F.pmod(F.hash(*order), F.lit(OFF_PATH_BUCKETS)).cast("bigint")
+    b = rows.withColumn("_on", on).withColumn("_b", F.when(F.col("_on"), bucket).otherwise(spread))
+    w = Window.partitionBy(*group, "_on", "_b").orderBy(*order)
     legs = haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
     key = F.struct(*order)
+    point = F.when(F.col("_on"), F.struct("lat", "lon"))
+    ends = [F.min(span).alias("_low"), F.max(span).alias("_high")] if span else []
     per_bucket = (
-        b.withColumn("_leg", legs)
-        .groupBy(*group, "_b")
+        b.withColumn("_leg", F.when(F.col("_on"), legs))
+        .groupBy(*group, "_on", "_b")
         .agg(
             F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("_inner"),
             F.count(F.lit(1)).alias("_n"),
-            F.min_by(F.struct("lat", "lon"), key).alias("_firstp"),
-            F.max_by(F.struct("lat", "lon"), key).alias("_lastp"),
+            F.min_by(point, key).alias("_firstp"),
+            F.max_by(point, key).alias("_lastp"),
+            *ends,
         )
     )
-    wb = Window.partitionBy(*group).orderBy("_b")
+    # Buckets off the path come first and have no points, so no leg starts or ends there.
+    wb = Window.partitionBy(*group).orderBy("_on", "_b")
     prev = F.lag("_lastp").over(wb)
     entering = F.coalesce(haversine_km(prev["lat"], prev["lon"], F.col("_firstp.lat"), F.col("_firstp.lon")), F.lit(0.0))
+    totals = [F.min("_low").alias("first_value"), F.max("_high").alias("last_value")] if span else []
     return (
         per_bucket.withColumn("_enter", entering)
         .groupBy(*group)
         .agg(
             (F.sum("_inner") + F.sum("_enter")).alias("path_km"),
-            F.sum("_n").alias("n_points"),
+            F.sum(F.when(F.col("_on"), F.col("_n")).otherwise(0)).alias("n_points"),
+            F.sum("_n").alias("n_rows"),
+            *totals,
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlens.functions.temporal import ntz_epoch_seconds
-from wanderlens.operators.paths import hour_bucket, input_order, path_legs, path_lengths, path_points, time_order
+from wanderlens.operators.paths import hour_bucket, input_order, is_path_point, path_legs, path_lengths, path_points, time_order
 from wanderlens.operators.ranking import global_rank, top_k
 
 MIN_CHECKINS = 4
@@ -36,11 +36,13 @@ def _order(order: str):
     raise ValueError("order must be 'time' or 'input'")
 
 
-def session_path_lengths(checkins: DataFrame, order: str = "time", group: tuple[str, ...] = ("session_id",)) -> DataFrame:
-    """Per group: ``path_km`` and ``n_points`` over the path in the given order."""
+def session_path_lengths(
+    checkins: DataFrame, order: str = "time", group: tuple[str, ...] = ("session_id",), span: str | None = None
+) -> DataFrame:
+    """Per group, over the path in the given order: the columns of :func:`path_lengths`."""
     cols, keep, bucket = _order(order)
-    points = path_points(checkins.select(*group, "utc_time", "seq", "lat", "lon"), keep)
-    return path_lengths(points, list(group), cols, bucket)
+    rows = checkins.select(*group, "utc_time", "seq", "lat", "lon")
+    return path_lengths(rows, list(group), cols, bucket, is_path_point(keep), span)
 
 
 def session_legs(checkins: DataFrame, order: str = "time") -> DataFrame:
@@ -54,11 +56,8 @@ def session_legs(checkins: DataFrame, order: str = "time") -> DataFrame:
 
 def session_distances(checkins: DataFrame, order: str = "time", min_checkins: int = MIN_CHECKINS) -> DataFrame:
     """Sessions with at least ``min_checkins`` rows and their path length in km."""
-    sizes = checkins_per_session(checkins).where(F.col("n_checkins") >= min_checkins)
-    lengths = session_path_lengths(checkins, order)
-    return sizes.join(lengths, "session_id", "left").select(
-        "session_id", "n_checkins", F.coalesce(F.col("path_km"), F.lit(0.0)).alias("distance_km")
-    )
+    lengths = session_path_lengths(checkins, order).where(F.col("n_rows") >= min_checkins)
+    return lengths.select("session_id", F.col("n_rows").alias("n_checkins"), F.col("path_km").alias("distance_km"))
 
 
 def long_sessions(distances: DataFrame, min_km: float = MIN_DISTANCE_KM) -> DataFrame:
@@ -84,21 +83,16 @@ def top_sessions_by_distance(distances: DataFrame, k: int = TOP_SESSIONS) -> Dat
 
 def session_durations(checkins: DataFrame) -> DataFrame:
     """First and last time, duration, size, path points and path length per session."""
-    stats = checkins.groupBy("session_id").agg(
-        F.min("utc_time").alias("first_time"),
-        F.max("utc_time").alias("last_time"),
-        F.count(F.lit(1)).alias("n_checkins"),
-    )
-    lengths = session_path_lengths(checkins, "time")
-    duration = ntz_epoch_seconds("last_time") - ntz_epoch_seconds("first_time")
-    return stats.join(lengths, "session_id", "left").select(
+    paths = session_path_lengths(checkins, "time", span="utc_time")
+    duration = ntz_epoch_seconds("last_value") - ntz_epoch_seconds("first_value")
+    return paths.select(
         "session_id",
-        "first_time",
-        "last_time",
+        F.col("first_value").alias("first_time"),
+        F.col("last_value").alias("last_time"),
         duration.cast("bigint").alias("duration_s"),
-        "n_checkins",
-        F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"),
-        F.coalesce(F.col("path_km"), F.lit(0.0)).alias("distance_km"),
+        F.col("n_rows").alias("n_checkins"),
+        "n_points",
+        F.col("path_km").alias("distance_km"),
     )
 
 

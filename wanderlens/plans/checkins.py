@@ -12,8 +12,8 @@ from wanderlens.functions.geo import valid_point
 from wanderlens.functions.temporal import local_time, ntz_epoch_seconds, weekday_name
 from wanderlens.operators import counts, sessions
 from wanderlens.operators.dedupe import dedupe_checkins as _dedupe_checkins
-from wanderlens.operators.nearest import approx_assign_nearest_city, assign_nearest_city
-from wanderlens.operators.paths import path_lengths, path_points, time_order, with_previous
+from wanderlens.operators.nearest import assign_nearest_city
+from wanderlens.operators.paths import path_points, time_order, with_previous
 from wanderlens.operators.ranking import top_k
 from wanderlens.sources.tables import CHECKIN_COLUMNS, read_checkins, read_cities
 
@@ -44,9 +44,12 @@ def checkin_city_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_nearest_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearest city up to a sub-kilometre slack, one search per snapped point."""
-    located = approx_assign_nearest_city(read_checkins(spark, folder), read_cities(spark, folder))
-    return located.select("checkin_id", "seq", "city_ord", "city", "country", "distance_km")
+    """A city at most a kilometre farther than the nearest, for every check-in with a valid point.
+
+    The lists of the exact search are so short that a coarser one saves nothing,
+    so the city returned is the nearest.
+    """
+    return checkin_city_distance(spark, folder)
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,18 +261,11 @@ def checkins_per_country_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_travel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: sessions, total and longest path length over (user, session) paths."""
-    checkins = read_checkins(spark, folder)
-    order, keep, bucket = time_order()
-    points = path_points(checkins.select("user_id", "session_id", "utc_time", "seq", "lat", "lon"), keep)
-    lengths = path_lengths(points, ["user_id", "session_id"], order, bucket)
-    groups = checkins.select("user_id", "session_id").distinct()
-    per_path = groups.join(lengths, ["user_id", "session_id"], "left").withColumn(
-        "km", F.coalesce(F.col("path_km"), F.lit(0.0))
-    )
-    return per_path.groupBy("user_id").agg(
+    paths = sessions.session_path_lengths(read_checkins(spark, folder), group=("user_id", "session_id"))
+    return paths.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_sessions"),
-        F.sum("km").alias("total_km"),
-        F.max("km").alias("max_session_km"),
+        F.sum("path_km").alias("total_km"),
+        F.max("path_km").alias("max_session_km"),
     )
 
 
