@@ -8,6 +8,9 @@
     first-rows --tables FOLDER --out O [-n N]   first N check-ins in input order as text (0 = all)
     histogram --tables FOLDER --out O           'size, sessions' lines in ascending size
     top-sessions --tables FOLDER --out O        one line per top session with all its rows
+
+The sentiment and load commands read Parquet tables; with --text, the raw text
+files. ``sentiment --late-labels`` names each total after the next weekday.
 """
 
 from __future__ import annotations
@@ -46,13 +49,17 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--posts", required=True)
     p.add_argument("--word-lists", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--text", action="store_true")
+    p.add_argument("--late-labels", action="store_true")
     for cmd in ("load-checkins", "load-posts"):
         p = sub.add_parser(cmd)
         p.add_argument("--dump", required=True)
         p.add_argument("--out", required=True)
+        p.add_argument("--text", action="store_true")
     p = sub.add_parser("load-cities")
     p.add_argument("--cities", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--text", action="store_true")
     for cmd in ("first-rows", "histogram", "top-sessions"):
         p = sub.add_parser(cmd)
         p.add_argument("--tables", required=True)
@@ -66,13 +73,13 @@ def main(argv: list[str] | None = None) -> int:
         table = reports()[args.name](spark, args.tables)
         sinks.write_table(table, args.out)
     elif args.cmd == "sentiment":
-        loading.run_city_weekday_sentiment(spark, args.posts, args.word_lists, args.out)
+        loading.run_city_weekday_sentiment(spark, args.posts, args.word_lists, args.out, args.text, int(args.late_labels))
     elif args.cmd == "load-checkins":
-        loading.run_load_checkins(spark, args.dump, args.out)
+        loading.run_load_checkins(spark, args.dump, args.out, args.text)
     elif args.cmd == "load-posts":
-        loading.run_load_posts(spark, args.dump, args.out)
+        loading.run_load_posts(spark, args.dump, args.out, args.text)
     elif args.cmd == "load-cities":
-        loading.run_load_cities(spark, args.cities, args.out)
+        loading.run_load_cities(spark, args.cities, args.out, args.text)
     elif args.cmd == "first-rows":
         sinks.write_rows(read_checkins(spark, args.tables), args.out, ["seq"], args.n)
     elif args.cmd == "histogram":

@@ -15,6 +15,7 @@ from wanderlens.functions.geo import valid_point
 from wanderlens.sources import dumps
 from wanderlens.sources.sinks import write_table
 from wanderlens.sources.tables import read_cities, read_dump
+from wanderlens.sources.text import read_city_file, read_export
 
 NO_CITIES = "the city list holds no city with a valid point"
 
@@ -65,43 +66,49 @@ def load_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_split(parsed: DataFrame, accepted: DataFrame, out_dir: str) -> None:
-    # Both outputs come from one parse; cache it so the raw lines are read once.
-    parsed = parsed.persist()
-    try:
-        write_table(accepted, os.path.join(out_dir, "accepted"))
-        write_table(dumps.rejected_lines(parsed), os.path.join(out_dir, "rejected"))
-    finally:
-        parsed.unpersist()
-
-
-def run_load_checkins(spark: SparkSession, dump_path: str, out_dir: str) -> None:
-    """Parse a check-in dump table into ``out_dir/accepted`` and ``out_dir/rejected``."""
-    parsed = dumps.parse_checkin_lines(spark.read.parquet(dump_path).select("line_no", "file", "line"))
+    # Two scans of the lines cost less than keeping every parsed line between the writes.
+    write_table(accepted, os.path.join(out_dir, "accepted"))
+    write_table(dumps.rejected_lines(parsed), os.path.join(out_dir, "rejected"))
+
+
+def run_load_checkins(spark: SparkSession, dump_path: str, out_dir: str, text: bool = False) -> None:
+    """Parse a check-in export (a table of lines, or text files) into ``out_dir/accepted`` and ``out_dir/rejected``."""
+    parsed = dumps.parse_checkin_lines(read_export(spark, dump_path, text))
     _write_split(parsed, dumps.accepted_checkins(parsed), out_dir)
 
 
-def run_load_posts(spark: SparkSession, dump_path: str, out_dir: str) -> None:
-    """Parse a post dump table into ``out_dir/accepted`` and ``out_dir/rejected``."""
-    parsed = dumps.parse_post_lines(spark.read.parquet(dump_path).select("line_no", "file", "line"))
+def run_load_posts(spark: SparkSession, dump_path: str, out_dir: str, text: bool = False) -> None:
+    """Parse a post export (a table of lines, or text files) into ``out_dir/accepted`` and ``out_dir/rejected``."""
+    parsed = dumps.parse_post_lines(read_export(spark, dump_path, text))
     _write_split(parsed, dumps.accepted_posts(parsed), out_dir)
 
 
-def run_load_cities(spark: SparkSession, cities_path: str, out_path: str) -> None:
-    """Validate the city list and write the lookup table; fails when no city is left."""
-    cities = valid_cities(spark.read.parquet(cities_path))
+def run_load_cities(spark: SparkSession, cities_path: str, out_path: str, text: bool = False) -> None:
+    """Validate the city list (a table, or a text file) and write the lookup table; fails when no city is left."""
+    cities = valid_cities(read_city_file(spark, cities_path) if text else spark.read.parquet(cities_path))
     if cities.isEmpty():
         raise ValueError(NO_CITIES)
     write_table(cities.orderBy("city_ord"), out_path)
 
 
-def run_city_weekday_sentiment(spark: SparkSession, posts_path: str, word_lists_path: str, out_path: str) -> None:
-    """Score posts at ``posts_path`` and write the sorted 'city weekday<TAB>sum' lines."""
+def run_city_weekday_sentiment(
+    spark: SparkSession, posts_path: str, word_lists_path: str, out_path: str, text: bool = False, shift_days: int = 0
+) -> None:
+    """Score posts and write the sorted 'city weekday<TAB>sum' lines.
+
+    With ``text`` the posts are export text files, in which every accepted line
+    is a post. ``shift_days=1`` labels each total with the next weekday, as in
+    :func:`wanderlens.plans.posts.city_weekday_sentiment_legacy`.
+    """
     from wanderlens.operators import sentiment
     from wanderlens.sources.sinks import write_city_sentiment
 
-    posts = spark.read.parquet(posts_path)
+    if text:
+        posts = dumps.accepted_posts(dumps.parse_post_lines(read_export(spark, posts_path, text))).withColumnRenamed("line_no", "post_id")
+    else:
+        posts = spark.read.parquet(posts_path)
     lex = sentiment.build_lexicon(spark.read.parquet(word_lists_path))
-    write_city_sentiment(sentiment.city_weekday_sentiment(posts, lex), out_path)
+    write_city_sentiment(sentiment.city_weekday_sentiment(posts, lex, shift_days), out_path)
 
 
 __all__ = [

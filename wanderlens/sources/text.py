@@ -50,3 +50,26 @@ def read_word_list_files(spark: SparkSession, positive_path: str, negative_path:
     for name, path in (("positive", positive_path), ("negative", negative_path)):
         parts.append(read_lines(spark, path).select(F.lit(name).alias("list"), "line_no", F.col("line").alias("word")))
     return parts[0].unionByName(parts[1])
+
+
+def read_export(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """An export as ``line_no, file, line``: a Parquet table of lines, or with ``text`` the text files themselves."""
+    return read_lines(spark, path) if text else spark.read.parquet(path).select("line_no", "file", "line")
+
+
+def read_city_file(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated city file (name, latitude, longitude, country code, country) as the city table.
+
+    ``city_ord`` follows the order of the lines. A field that is missing or no
+    number becomes null; blank lines are skipped.
+    """
+    lines = read_lines(spark, path).withColumn("_f", F.split(F.regexp_replace("line", r"\r\z", ""), "\t", -1)).where("trim(line) != ''")
+    field = [F.get("_f", F.lit(i)) for i in range(5)]
+    return lines.select(
+        F.col("line_no").alias("city_ord"),
+        field[0].alias("city"),
+        field[1].try_cast("double").alias("lat"),
+        field[2].try_cast("double").alias("lon"),
+        field[3].alias("country_code"),
+        field[4].alias("country"),
+    )
