@@ -114,16 +114,39 @@ def test_token_ids_equal_the_tokenizer():
         assert np.frombuffer(token_ids().encode(text), "<u4").tolist() == want, repr(text)
 
 
+def mixture(spark, weights, blocks):
+    """The source number at each of the first ``blocks`` places, and the weights as parts of 1."""
+    sizes = spark.createDataFrame([(f"={i}", 10) for i in range(len(weights))], "key string, chars bigint")
+    paths = mixing.source_paths(sizes, spark.createDataFrame(list(enumerate(weights)), "source int, weight double"))
+    parts = np.array(weights) / sum(weights)
+    counts = spark.createDataFrame([(f"={i}", int(part * blocks) + 3) for i, part in enumerate(parts)], "key string, n bigint")
+    each = paths.join(counts, "key").select("key", "path", F.explode(F.expr("sequence(0, n - 1)")).alias("block"))
+    at = mixing.block_position(F.col("path"), F.col("block"))
+    rows = each.select(F.expr("int(substring(key, 2))").alias("i"), at.alias("at")).toPandas()
+    rows = rows[rows["at"] < blocks].sort_values("at")
+    assert rows["at"].tolist() == list(range(blocks))
+    return rows["i"].to_numpy(), parts
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark):
-    weights = {"a": 0.61, "b": 0.24, "c": 0.1, "d": 0.05}
-    sizes = spark.createDataFrame([("=" + s, 10) for s in weights], "key string, chars bigint")
-    rows = mixing.source_slots(sizes, spark.createDataFrame(list(weights.items()), "source string, weight double")).collect()
-    total = rows[0]["total"]
-    assert sorted(s for r in rows for s in r["slots"]) == list(range(total))
-    for r in rows:
-        given = np.cumsum(np.isin(np.arange(total), r["slots"]))
-        assert np.abs(given - np.arange(1, total + 1) * r["share"] / total).max() < 1
-        assert abs(r["share"] / total - weights[r["key"][1:]]) < 0.002
+    for weights in ([0.61, 0.24, 0.1, 0.05], [0.61234, 0.23777, 0.10041, 0.04948]):
+        order, parts = mixture(spark, weights, 300_000)
+        for i, part in enumerate(parts):
+            assert np.abs(np.cumsum(order == i) - np.arange(1, len(order) + 1) * part).max() < 1
+
+
+def test_mixture_keeps_the_weights_of_many_sources(spark):
+    order, parts = mixture(spark, [1.0] * 5000 + [50.0], 100_000)
+    for i in (0, 1234, 4999, 5000):
+        assert np.abs(np.cumsum(order == i) - np.arange(1, len(order) + 1) * parts[i]).max() < 1.7
+
+
+def test_sources_without_a_weight_follow_the_others(spark):
+    docs = spark.createDataFrame([(i, "abc"[i % 3], "x" * 50) for i in range(300)], "doc_id int, source string, text string")
+    weights = spark.createDataFrame([("a", 2.0), ("b", float("nan"))], "source string, weight double")
+    rows = mixing.mix_positions(docs, "place", weights, block_chars=100).select("source", "place.position").collect()
+    assert len(rows) == 300
+    assert max(r["position"] for r in rows if r["source"] == "a") < min(r["position"] for r in rows if r["source"] != "a")
 
 
 def test_mixing_keeps_all_rows_and_orders_blocks(docs, empty):

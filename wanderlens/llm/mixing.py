@@ -2,36 +2,22 @@
 
 from __future__ import annotations
 
+import heapq
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlens.llm.texts import spare_name
 
 BLOCK_CHARS = 16_384
-RESOLUTION = 1000
+WEIGHT_UNITS = 2**32
 STRETCH = 250
 TEMPERATURE = 0.5
 BUCKET_CHARS = 64_000_000
 MIN_BUCKETS = 64
 
-# Earliest deadline first over one cycle of `total` slots. Source i gets shares[i] slots; its block number k (from 0)
-# may not run before slot floor(k * total / shares[i]) and must have run by slot ceil((k + 1) * total / shares[i]).
-SCHEDULE = """
-aggregate(
-  sequence(0L, total - 1),
-  named_struct('given', transform(shares, x -> 0L), 'slots', cast(array() as array<bigint>)),
-  (state, slot) -> transform(
-    array(array_min(filter(
-      transform(shares, (share, i) -> named_struct(
-        'deadline', ((state.given[i] + 1) * total + share - 1) div share,
-        'i', cast(i as bigint),
-        'release', (state.given[i] * total) div share)),
-      x -> x.release <= slot)).i),
-    chosen -> named_struct(
-      'given', transform(state.given, (n, i) -> n + if(i = chosen, 1L, 0L)),
-      'slots', array_append(state.slots, chosen)))[0],
-  state -> state.slots)
-"""
+PATH = "array<struct<own: bigint, joint: bigint, first: int>>"
 
 
 def _source_key(source: Column) -> Column:
@@ -39,33 +25,67 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def source_slots(sizes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """Slots of every source in one cycle, as (key, share, total, slots).
+def _paths(units: list[int]) -> list[list[tuple[int, int, int]]]:
+    """Steps (own weight, joint weight, whether it goes first on a tie) from every leaf to the root of a Huffman tree."""
+    open_nodes = [(u, i) for i, u in enumerate(units)]
+    heapq.heapify(open_nodes)
+    above: list[tuple[int, tuple[int, int, int]] | None] = [None] * (2 * len(units))
+    joint = len(units)
+    while len(open_nodes) > 1:
+        (a, i), (b, j) = heapq.heappop(open_nodes), heapq.heappop(open_nodes)
+        above[i], above[j] = (joint, (a, a + b, 1)), (joint, (b, a + b, 0))
+        heapq.heappush(open_nodes, (a + b, joint))
+        joint += 1
+    paths = []
+    for node in range(len(units)):
+        path = []
+        while up := above[node]:
+            node, step = up
+            path.append(step)
+        paths.append(path)
+    return paths
+
+
+def source_paths(sizes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """What places the blocks of every source, as (key, path); see :func:`block_position`.
 
     ``sizes`` has (key, chars) per source; ``weights`` (source, weight) gives
-    relative target weights, by default the square root of the characters. A
-    weight becomes a share of about 1000 slots, at least one; sources without a
-    positive weight get one. The table has a row per source.
+    relative target weights, by default the square root of the characters. They
+    are kept to one part in four billion. A source without a positive, finite
+    weight gets that least part, so it follows after the others. The driver
+    holds a row per source.
     """
     if weights is None:
         wanted = sizes.select("key", F.pow(F.greatest("chars", F.lit(1)), F.lit(TEMPERATURE)).alias("weight"))
     else:
         source, weight = weights.columns[:2]
         given = weights.groupBy(_source_key(F.col(f"`{source}`")).alias("key")).agg(F.max(f"`{weight}`").alias("weight"))
-        positive = F.greatest(F.coalesce(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)), F.lit(0.0))
-        wanted = sizes.select("key").join(given, "key", "left").select("key", positive.alias("weight"))
-    one = wanted.groupBy().agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("sources"))
-    cycle = (
-        one.where("size(sources) > 0")
-        .withColumn("sum", F.expr("greatest(aggregate(sources, 0D, (s, x) -> s + x.weight), 1e-300D)"))
-        .withColumn("shares", F.expr(f"transform(sources, x -> greatest(1L, bigint(round({RESOLUTION} * x.weight / sum))))"))
-        .withColumn("total", F.expr("aggregate(shares, 0L, (s, x) -> s + x)"))
-        .withColumn("order", F.expr(SCHEDULE))
-    )
-    slots = cycle.select("sources", "total", F.posexplode("order").alias("slot", "i"))
-    return slots.groupBy(F.expr("sources[i].key").alias("key")).agg(
-        F.count(F.lit(1)).alias("share"), F.first("total").alias("total"), F.sort_array(F.collect_list("slot")).alias("slots")
-    )
+        wanted = sizes.select("key").join(given, "key", "left")
+    found = sorted((key, float(weight or 0)) for key, weight in wanted.select("key", "weight").collect())
+    positive = [w if 0 < w < math.inf else 0.0 for _, w in found]
+    largest = max(positive, default=0.0) or 1.0
+    total = math.fsum(w / largest for w in positive) or 1.0
+    paths = _paths([max(1, round(WEIGHT_UNITS * (w / largest / total))) for w in positive])
+    return sizes.sparkSession.createDataFrame([(key, path) for (key, _), path in zip(found, paths)], f"key string, path {PATH}")
+
+
+def block_position(path: Column, block: Column) -> Column:
+    """Place in the mixture of a source's block number ``block`` (from 0).
+
+    Sources are the leaves of a binary tree. Where two branches meet, each takes
+    its share of every beginning of the joint order, rounded to whole blocks, so
+    every place is taken once. A branch is off by at most half a block there,
+    plus its share of what the joint order is off by. In a Huffman tree these
+    shares fall so fast that a source stays less than 1.7 blocks away from its
+    weight after any number of blocks.
+    """
+
+    def joined(n: Column, step: Column) -> Column:
+        # Decimals, since the product can exceed 64 bits.
+        twice = step["joint"].cast("decimal(16, 0)") * (2 * n + 1) - step["first"]
+        return F.call_function("div", twice, (2 * step["own"]).cast("decimal(16, 0)"))
+
+    return F.aggregate(path, block, joined)
 
 
 def mix_positions(
@@ -81,11 +101,10 @@ def mix_positions(
 
     Each source's documents, in an order given by a hash of their ids, are cut
     into blocks of ``block_chars`` characters; a document belongs to the block
-    in which it starts. Blocks get release times and deadlines from the target
-    weights, and the earliest deadline goes first. As long as every source has
-    blocks left, a source is less than one block away from its weight after any
-    number of blocks. A source that runs out leaves its slots empty: the others
-    go on in the same proportions, and no row is dropped or repeated. A null
+    in which it starts. As long as every source has blocks left, a source is
+    less than two blocks away from its weight after any number of blocks (see
+    :func:`block_position`). A source that runs out leaves its places empty: the
+    others go on in the same proportions, and no row is dropped or repeated. A null
     source is a source of its own; a null or empty text counts as one character.
     """
     key, bucket, chars, spread = (spare_name(docs, n) for n in ("source_key", "source_bucket", "size_chars", "spread"))
@@ -100,7 +119,7 @@ def mix_positions(
     rows = rows.withColumn(bucket, F.pmod(F.col(spread), F.lit(buckets)))
     totals = rows.groupBy(F.col(key).alias("key"), F.col(bucket).alias("bucket")).agg(F.sum(chars).alias("chars"))
     earlier = F.sum("chars").over(Window.partitionBy("key").orderBy("bucket")) - F.col("chars")
-    starts = totals.select("key", "bucket", earlier.alias("earlier")).join(F.broadcast(source_slots(sizes, weights)), "key")
+    starts = totals.select("key", "bucket", earlier.alias("earlier")).join(F.broadcast(source_paths(sizes, weights)), "key")
     starts = starts.select(F.struct(*starts.columns).alias(into), F.col("key").alias("k"), F.col("bucket").alias("b"))
     text_hash = F.xxhash64(F.col(f"`{text_col}`"))
     running = F.sum(chars).over(
@@ -108,9 +127,7 @@ def mix_positions(
     )
     before = F.col(f"{into}.earlier") + F.col(spread) - F.col(chars)
     block = F.floor(before / block_chars)
-    share = F.col(f"{into}.share")
-    slot = F.get(F.col(f"{into}.slots"), (block % share).cast("int"))
-    position = F.floor(block / share) * F.col(f"{into}.total") + slot
+    position = block_position(F.col(f"{into}.path"), block)
     return (
         rows.withColumn(spread, running)
         .join(starts, (F.col(key) == F.col("k")) & (F.col(bucket) == F.col("b")))
