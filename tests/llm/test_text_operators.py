@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -206,6 +207,18 @@ def test_model_adds_spans_that_patterns_miss(spark):
     assert [r[0] for r in df.select(F.size(personal.personal_spans_column("text"))).collect()] == [0, 0, 0, 0]
 
 
+def test_keys_with_few_digits_are_found():
+    # Made-up keys and names, generated for the test.
+    rng, model = random.Random(11), personal.span_model()
+    found = 0
+    for _ in range(200):
+        key = "".join(rng.sample(rng.choices(string.ascii_letters, k=32 - 5) + rng.choices(string.digits, k=5), k=32))
+        found += [s[:3] for s in personal.personal_spans(f"the key is {key} for now", model)] == [("secret", 11, 43)]
+    assert found >= 196
+    for name in ("InternationalConference2019", "annualreportofthecompany2021final", "SummerFestivalProgramme1998v2"):
+        assert personal.personal_spans(f"see {name} for more", model) == []
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-9, 9, (300, 8))

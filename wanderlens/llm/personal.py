@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections import defaultdict
 from functools import lru_cache
 
@@ -84,6 +85,11 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def mixed_key(span: str) -> bool:
+    """Whether a span is one long word of letters and digits, as access keys are."""
+    return len(span) >= 20 and span.isalnum() and span.isascii() and len(DIGIT.findall(span)) >= 4 and sum(map(str.isalpha, span)) >= 4
+
+
 def span_features(span: str, chunks: int, before: str) -> list[str]:
     """Features of a whole candidate span and the word before it."""
     digits = "".join(c for c in span if "0" <= c <= "9")
@@ -97,14 +103,15 @@ def span_features(span: str, chunks: int, before: str) -> list[str]:
             features.append("check digit")
     if re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s.]+", span) or len(SPELLED.findall(span)) > 1:
         features.append("address")
-    if chunks == 1 and len(span) >= 20 and span.isalnum() and span.isascii() and len(digits) >= 4 and letters >= 4:
-        features.append("mixed key")
+    if mixed_key(span):
+        # Names with a year or a version hold their digits together; keys have them scattered.
+        features += ["mixed key", f"key groups {min(len(re.findall('[0-9]+', span)), 4)}"]
     return features
 
 
 def may_be_personal(span: str) -> bool:
-    """Whether a span is worth scoring as an entity: enough digits, or the marks of an address."""
-    return len(DIGIT.findall(span)) >= 7 or "@" in span or SPELLED.search(span) is not None
+    """Whether a span is worth scoring as an entity: enough digits, the marks of an address, or the form of a key."""
+    return len(DIGIT.findall(span)) >= 7 or "@" in span or SPELLED.search(span) is not None or mixed_key(span)
 
 
 Segment = tuple[int, int, list[str] | None]
@@ -200,7 +207,7 @@ def _restored(weights: dict, moves: np.ndarray) -> SpanModel:
     return model
 
 
-# Made-up values to learn from: "9" stands for any digit, "x" for a hex digit, "w" for a word. No real person's data.
+# Made-up values to learn from: "9" stands for any digit, "x" for a hex digit, "w" for a word. KEY is a random key, NAME a long name with a year. No real person's data.
 EXAMPLES = {
     "email": ("w.w@w.com", "w99@w.example.org", "w_w@w9.net", "w (at) w (dot) com", "w [at] w [dot] org"),
     "ip": ("19.2.13.9", "1.1.1.9", "10.9.9.99"),
@@ -214,7 +221,13 @@ EXAMPLES = {
         "+99 999 999 999",
         "+9-999-999-9999",
     ),
-    "secret": ("xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "xxxxxxxxxxxxxxxxxxxxxxxx"),
+    "secret": (
+        "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx",
+        "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx",
+        "xxxxxxxxxxxxxxxxxxxxxxxx",
+        "KEY",
+        "KEY",
+    ),
     "": (
         "99999999",
         "9999999999",
@@ -237,8 +250,11 @@ EXAMPLES = {
         "99999999-9999",
         "w@w",
         "9.9.9",
+        "NAME",
+        "NAME",
     ),
 }
+KEY_CHARS = (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits)
 FILLERS = "the of and to a in was order number page call mail from id ref total year see at for code le de que und".split()
 
 
@@ -247,7 +263,16 @@ def _written(pattern: str, rng: random.Random) -> str:
         body = "4" + "".join(rng.choice("0123456789") for _ in range(14))
         number = next(body + d for d in "0123456789" if luhn(body + d))
         return " ".join(re.findall("....", number)) if pattern == "CARD4" else number
+    if pattern == "KEY":
+        size = rng.randint(20, 48)
+        while not mixed_key(key := "".join(rng.choices(rng.choice(KEY_CHARS), k=size))):
+            pass
+        return key
     letters = {"9": "0123456789", "x": "0123456789abcdef"}
+    if pattern == "NAME":
+        words = ["".join(rng.choices("abcdefghiklmnoprstuv", k=rng.randint(6, 9))).capitalize() for _ in range(4)]
+        words.insert(rng.randint(1, 4), str(rng.randint(1000, 2099)))
+        return "".join(words) + rng.choice(("", "", "v2"))
     word = "".join(rng.choice("abcdefghiklmnoprstuv") for _ in range(rng.randint(3, 8)))
     return re.sub(r"\bw|w\b", word, "".join(rng.choice(letters[c]) if c in letters else c for c in pattern))
 
