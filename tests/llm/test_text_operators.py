@@ -219,6 +219,19 @@ def test_keys_with_few_digits_are_found():
         assert personal.personal_spans(f"see {name} for more", model) == []
 
 
+def test_spans_do_not_depend_on_what_follows():
+    # Made-up values, no real person's data.
+    model = personal.span_model()
+    written = "write to bob.smith (at) example (dot) com"
+    for rest in ("", " please", " and then come to the big hall at 7", " " * 150 + "room 7"):
+        assert personal.masked(written + rest, model) == "write to [EMAIL]" + rest
+    numbers = [f"({200 + i % 700}) 555-{i:04}" for i in range(1500)]
+    for lead in ("", "call ", "please call "):
+        text = lead + " or ".join(numbers)
+        found = [text[a:b] for _, a, b, _ in personal.personal_spans(text, model)]
+        assert found == numbers
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-9, 9, (300, 8))

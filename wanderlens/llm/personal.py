@@ -19,6 +19,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
 LABELS = ("", *KINDS)  # the first: no personal data
 LONGEST = 6  # chunks in an entity
+PASSAGE = 400  # chunks after which a passage is cut
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -312,7 +313,8 @@ def model_spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
     passage: list[re.Match] = []
     before, idle = "", 0
 
-    def decode() -> None:
+    def decode(ahead: int = 0) -> int:
+        """Keep the entities that start before the last ``ahead`` chunks; returns how many chunks are settled."""
         edges = []
         for m in passage:
             left = m.end() - len(m[0].lstrip(EDGE))
@@ -320,9 +322,20 @@ def model_spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
         cores = [text[a:b] for a, b in edges]
         seeds = _seeds(cores)
         candidates = segments(cores, seeds, before)
+        settled = last = len(cores) - ahead
         if len(candidates) > len(cores):
             for i, j, kind in model.best(candidates, len(cores)):
-                found.append((kind, edges[i][0], edges[j - 1][1]))
+                if i < last:
+                    found.append((kind, edges[i][0], edges[j - 1][1]))
+                    settled = max(settled, j)
+        return settled
+
+    def close() -> int:
+        """Decode a whole passage, with the word after a spelled-out mark at its end; returns where it ends."""
+        if SPELLED.search(passage[-1][0]):
+            passage.extend(list(CHUNK.finditer(text, end, end + 60))[:1])
+        decode()
+        return passage[-1].end()
 
     end = 0
     for seed in SEED.finditer(text):
@@ -334,18 +347,22 @@ def model_spans(text: str, model: SpanModel) -> list[tuple[str, int, int]]:
             start -= 1
         chunk = CHUNK.match(text, start)
         between = list(CHUNK.finditer(text, end, start)) if passage and start - end < 100 else None
-        if between is None or len(between) > 2 or len(passage) > 400:
+        if between is None or len(between) > 2:
             if passage:
-                decode()
+                end = close()
             lead = list(CHUNK.finditer(text, max(end, start - 60), start))[-2:]
             passage, before = lead, ""
         else:
+            if len(passage) > PASSAGE:
+                # Entities near the cut are left to the next passage, which sees them and their rivals whole.
+                settled = decode(2 * LONGEST)
+                before = passage[settled - 1][0].strip(EDGE)
+                passage = passage[settled:]
             passage += between
         passage.append(chunk)
         end = chunk.end()
     if passage:
-        passage += list(CHUNK.finditer(text, end, end + 60))[:1] if SPELLED.search(passage[-1][0]) else []
-        decode()
+        close()
     return found
 
 
