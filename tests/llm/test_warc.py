@@ -38,3 +38,24 @@ def test_archives_survive_conversion(spark, scratch_dir):
     assert again["payload"] is None and again["refers_to"] == kept["record_id"] and again["payload_bytes"] == len(TRICKY)
     assert again["payload_digest"] == kept["payload_digest"] == hashlib.sha256(TRICKY).hexdigest()
     assert got["http://b.org/"]["record_date"] == "2020-01-01T00:00:00Z"
+
+
+def test_reading_goes_on_after_a_wrong_length(spark, scratch_dir):
+    # Made-up archives, deliberately damaged: the second of four records declares a wrong length.
+    pages = [(b"http://%d.org/" % i, b"20200102030405", BODY + b"page %d\nand more" % i) for i in range(4)]
+    right = len(pages[1][2])
+    for version in (1, 2):
+        whole = arc(version, pages)
+        for wrong in (0, right - 12, right + 30, right + 250, 10**9):
+            at = whole.index(b"http://1.org/")
+            damaged = whole[:at] + whole[at:].replace(b" %d\n" % right, b" %d\n" % wrong, 1)
+            records = list(warc.arc_records(damaged))
+            got = {h["url"]: body for h, body in records}
+            assert all(got[url.decode()] == body for url, _, body in pages if url != b"http://1.org/"), (version, wrong)
+            left = b"".join(body for h, body in records if h["url"].startswith("skipped:"))
+            assert (got["http://1.org/"] + left).strip() == pages[1][2]
+    df = spark.createDataFrame([("a.arc", bytearray(arc(1, pages[:1]) + b"lost bytes\n" + arc(1, pages[1:])))], "path string, content binary")
+    warc.write_warc(warc.mark_revisits(warc.convert_arc(df)), f"{scratch_dir}/warc")
+    rows = warc.read_warc(spark, f"{scratch_dir}/warc").collect()
+    assert sorted(r["record_type"] for r in rows) == ["response"] * 4 + ["skipped"] + ["warcinfo"] * 2
+    assert [bytes(r["payload"]) for r in rows if r["record_type"] == "skipped"] == [b"lost bytes\n"]

@@ -21,6 +21,15 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "type", "length"),
     b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+HEADER_LINE = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\r\n]* [0-9]+\r?$", re.MULTILINE)
+FIELD_FORMS = {
+    "url": re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*:\S.*"),
+    "ip": re.compile(rb"[0-9]+(\.[0-9]+){3}|[0-9A-Fa-f]*:[0-9A-Fa-f:.]+"),
+    "date": re.compile(rb"[0-9]{4}[0-9:TZ-]*"),
+    "length": re.compile(rb"[0-9]+"),
+}
+LINE_ENDS = re.compile(rb"[\r\n]*")
+SKIPPED = "skipped:"
 HTTP_END = re.compile(rb"\r?\n\r?\n")
 
 RECORD = (
@@ -45,34 +54,59 @@ def inflated(content: bytes) -> bytes:
     return b"".join(parts) or content
 
 
+def _header_at(content: bytes, at: int, version: bytes) -> tuple[dict[str, str], int] | None:
+    """Fields of the ARC record header at ``at``, by preference of the given version, and where its content starts."""
+    end = content.find(b"\n", at)
+    end = end if end >= 0 else len(content)
+    line = content[at:end].rstrip(b"\r")
+    for names in (ARC_FIELDS[version], *ARC_FIELDS.values()):
+        values = line.rsplit(b" ", len(names) - 1)
+        if len(values) == len(names) and all(FIELD_FORMS[n].fullmatch(v) for n, v in zip(names, values) if n in FIELD_FORMS):
+            return {n: v.decode("utf-8", "replace") for n, v in zip(names, values)}, min(end + 1, len(content))
+    return None
+
+
+def _ends_record(content: bytes, at: int, version: bytes) -> bool:
+    """Whether a record can end at ``at``: the file ends there, or a header follows."""
+    after = LINE_ENDS.match(content, at).end()
+    return at <= len(content) and (after == len(content) or _header_at(content, after, version) is not None)
+
+
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and content of every record of an ARC file.
 
     Record ends come from the declared lengths, so content may hold anything.
     The URL may contain spaces; the other fields are counted from the right.
-    Reading stops at the first line that is no record header.
+    Where a declared length is wrong, reading goes on at the next full header:
+    one inside the declared content counts if its own length is right. Bytes
+    that belong to no record are given as one whose URL is ``skipped:`` and
+    their offset.
     """
     content = inflated(content)
-    fields, at = ARC_FIELDS[b"1"], 0
+    version, date = b"1", ""
+    at = LINE_ENDS.match(content).end()
     while at < len(content):
-        end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].rstrip(b"\r")
-        at = end + 1 if end >= 0 else len(content)
-        if not line:
-            continue
-        own = line.startswith(b"filedesc:")
-        names = ARC_FIELDS[b"2"] if own and len(line.split()) >= 10 else ARC_FIELDS[b"1"] if own else fields
-        values = line.rsplit(b" ", len(names) - 1)
-        if len(values) != len(names) or not values[-1].isdigit():
-            return
-        header = {n: v.decode("utf-8", "replace") for n, v in zip(names, values)}
-        length = int(header["length"])
-        body = content[at : at + length]
-        at += length
-        if own:
-            version = body[:1]
-            fields = ARC_FIELDS.get(version, ARC_FIELDS[b"1"])
+        found = _header_at(content, at, version)
+        if found:
+            header, start = found
+            end = start + int(header["length"])
+            if not _ends_record(content, end, version):
+                for line in HEADER_LINE.finditer(content, start, min(end, len(content))):
+                    inner = _header_at(content, line.start(), version)
+                    if inner and _ends_record(content, inner[1] + int(inner[0]["length"]), version):
+                        end = line.start()
+                        break
+            date = header["date"]
+        else:
+            start = at
+            later = (m.start() for m in HEADER_LINE.finditer(content, at + 1) if _header_at(content, m.start(), version))
+            end = next(later, len(content))
+            header = {"url": f"{SKIPPED}{at}", "ip": "0.0.0.0", "date": date, "type": "application/octet-stream", "length": str(end - at)}
+        body = content[start:end]
+        if header["url"].startswith("filedesc:"):
+            version = body[:1] if body[:1] in ARC_FIELDS else b"1"
         yield header, body
+        at = LINE_ENDS.match(content, end).end()
 
 
 def warc_date(date: str) -> str:
@@ -87,6 +121,8 @@ def _as_warc(path: str, position: int, header: dict[str, str], body: bytes) -> t
     http, payload = b"", body
     if header["url"].startswith("filedesc:"):
         kind = "warcinfo"
+    elif header["url"].startswith(SKIPPED):
+        kind = "skipped"
     elif body.startswith(b"HTTP/"):
         kind, cut = "response", HTTP_END.search(body)
         http, payload = (body[: cut.end()], body[cut.end() :]) if cut else (body, b"")
@@ -128,8 +164,9 @@ def convert_arc(files: DataFrame) -> DataFrame:
     """WARC records of ARC files, given as (path, content) rows like those of Spark's ``binaryFile`` source.
 
     HTTP content becomes a ``response`` with its HTTP header apart from the
-    payload, the file's own record ``warcinfo`` and the rest ``resource``. Null
-    or empty files give no record; other columns are ignored.
+    payload, the file's own record ``warcinfo`` and the rest ``resource``. Bytes
+    of a damaged archive that belong to no record become a record of type
+    ``skipped``. Null or empty files give no record; other columns are ignored.
     """
 
     def parse(path: str, content: bytes) -> Iterator[tuple]:
