@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderlens.llm import language, mixing, packing, personal, quality, search, simhash, toxicity
+from wanderlens.llm import language, mixing, packing, personal, quality, resampling, search, simhash, toxicity, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,31 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in an order that follows the sources' target weights throughout."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix_positions(docs, "mix").select("doc_id", "source", "mix.position", "mix.block", "mix.before")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark texts; the others have no rank."""
+    found = resampling.importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings, in 64ths, on their 32 main components with equal variance; with each vector's distance from the mean."""
+    vectors = whitening.usable(table(spark, folder, "embeddings"), "embedding")
+    vectors = vectors.select("vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)) + 1000000)").alias("x"))
+    model = whitening.fit(vectors, "x")
+    sums = F.lit([int(s) for s in model.sums]).cast("array<bigint>")
+    # n times the vector, less the sums, in exact integers; null beyond 64 bits.
+    square = "aggregate(zip_with(x, sums, (a, s) -> try_subtract(try_multiply(n, a), s)), 0L, (t, y) -> try_add(t, try_multiply(y, y)))"
+    known = vectors.withColumn("n", F.lit(model.n).cast("bigint")).withColumn("sums", sums)
+    rows = whitening.whitened(known.select("vec_id", "x", "n", F.expr(square).alias("deviation")), model, "x", "whitened")
+    share = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "n", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.get(share, F.col("at")).alias("explained"),
+        F.lit(model.error).alias("identity_error"),
+    )
