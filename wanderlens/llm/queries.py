@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderlens.llm import language, mixing, packing, personal, quality, resampling, search, simhash, toxicity, whitening
+from wanderlens.llm import language, licenses, mixing, packing, personal, quality, resampling, search, simhash, toxicity, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +116,18 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(share, F.col("at")).alias("explained"),
         F.lit(model.error).alias("identity_error"),
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes, and where the short phrases for them stand."""
+    found = licenses.license_labels(table(spark, folder, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.col("places").alias("n_base"),
+        F.col("first").alias("first_word"),
+        F.col("last").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("likeness").alias("score"),
+    )
