@@ -17,7 +17,6 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # What no word holds: ASCII characters other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -125,7 +124,8 @@ def license_spans(docs: DataFrame, notices: Sequence[Notice], id_col: str = "doc
     joined = rows.join(F.broadcast(_notice_runs(docs.sparkSession, notices, run)), "code")
     written = F.expr(f"decode(substring(binary(text), starts[at] + 1, ends[at + {run - 1}] - starts[at]), 'utf-8')")
     lower = F.translate(written, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    votes = joined.where(F.regexp_replace(lower, GAP, " ") == F.col("words"))
+    # Inside coalesce, so that the words are compared for rows with equal hashes alone, not made a join key of every row.
+    votes = joined.where(F.coalesce(F.regexp_replace(lower, GAP, " ") == F.col("words"), F.lit(False)))
     found = ["id", "text_hash", "notice", "label", "length", "share"]
     diagonals = votes.groupBy(*found, "slack", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
     along = Window.partitionBy("id", "text_hash", "notice").orderBy("diagonal")
@@ -169,7 +169,7 @@ def license_labels(
         F.max("likeness").alias("likeness"),
     )
     text = F.col(f"`{text_col}`").cast("string")
-    words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    words = F.size(word_runs(text)["starts"]).cast("bigint")
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("text_hash"), words.alias("n_words"))
     none = F.array().cast("array<string>")
     return rows.join(found, rows["id"].eqNullSafe(found["own"]) & (F.col("text_hash") == F.col("own_hash")), "left").select(
