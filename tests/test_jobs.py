@@ -332,3 +332,22 @@ def test_first_rows_all_and_default(spark):
     seqs = [r["seq"] for r in C.first_rows(spark, folder).collect()]
     assert len(seqs) == 1000 and seqs == sorted(seqs)
     assert seqs[-1] <= sorted(r["seq"] for r in df.select("seq").collect())[999]
+
+
+def test_learned_polarity_works_in_a_session_that_observes_metrics(spark):
+    from pyspark.sql import Observation
+
+    from wanderlens.operators.learn import learned_polarity
+
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get["n"] == 5
+    # Made-up posts: each polarity has words of its own beside the lexicon's.
+    words = {1: ["sun", "beach", "picnic"], -1: ["queue", "rain", "delay"]}
+    rows = [(i, f"{words[p][i % 3]} {words[p][i % 2]} today", p, p, 1) for i in range(400) for p in [1 if i % 4 < 2 else -1]]
+    rows += [(1000, "picnic at the beach", 0, 0, 0), (1001, "rain and delay", 0, 0, 0)]
+    posts = spark.createDataFrame(rows, "post_id bigint, text string, score int, polarity int, n_matches int")
+    lexicon = spark.createDataFrame([("good", 1)], "word string, polarity int")
+    predicted, accuracy = learned_polarity(posts, lexicon)
+    assert accuracy > 0.95
+    assert {r["post_id"]: r["predicted_polarity"] for r in predicted.collect()} == {1000: 1, 1001: -1}

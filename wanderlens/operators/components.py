@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlens.session import stored
@@ -40,11 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
     links, before = stored(links, "links"), None
     while True:
-        seen = Observation()
-        state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(20,0)")))
-        step = _star(_star(links, large=True), large=False).observe(seen, state.alias("state"))
-        links = stored(step, "links")
-        now = seen.get["state"]
+        links = stored(_star(_star(links, large=True), large=False), "links")
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(20,0)"))).first()
         if now == before:
             break
         before = now

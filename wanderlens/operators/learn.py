@@ -6,17 +6,17 @@ their quality can be measured, not assumed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlens.functions.text import tokenize
 from wanderlens.operators.ranking import top_k
+from wanderlens.session import run_folder
 
+REGULARISATION = (0.01, 0.1, 1.0)
 
 # Emoticons, emoji and runs of '!' or '?': signals the word lists cannot see.
 SYMBOL_PATTERN = r"[:;]-?[()DPp]|[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}]|!+|\?+"
@@ -44,6 +44,22 @@ def polarity_pipeline(num_features: int = 1 << 18, min_posts: int = 2) -> Pipeli
     )
 
 
+def fitted(pipeline: Pipeline, labelled: DataFrame, strength: float) -> PipelineModel:
+    """The pipeline's model for a regularisation strength, saved and loaded again.
+
+    A freshly trained model holds its training summary, which takes the whole
+    session along into tasks and fails once the session observes metrics.
+    """
+    pipeline.getStages()[-1].setRegParam(strength)
+    path = run_folder(labelled.sparkSession, "polarity-model")
+    pipeline.fit(labelled).save(path)
+    return PipelineModel.load(path)
+
+
+def _accuracy(model: PipelineModel, labelled: DataFrame) -> float | None:
+    return model.transform(labelled).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+
 def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tuple[DataFrame, float]:
     """Train on posts the lexicon scores as positive or negative; predict the posts with no match.
 
@@ -60,21 +76,11 @@ def learned_polarity(scored: DataFrame, lexicon: DataFrame, seed: int = 7) -> tu
     feats = _features(scored, lexicon).select("post_id", "polarity", "n_matches", "words").checkpoint()
     labelled = feats.where(F.col("polarity") != 0).withColumn("label", (F.col("polarity") > 0).cast("double"))
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
+    learn, choose = train.randomSplit([0.75, 0.25], seed=seed)
     pipeline = polarity_pipeline()
-    lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()
-    tuner = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
-        trainRatio=0.75,
-        seed=seed,
-    )
-    model = tuner.fit(train).bestModel
-    judged = model.transform(test)
-    acc = judged.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()["a"]
-    lr.setRegParam(model.stages[-1].getRegParam())
-    model = pipeline.fit(labelled)
+    best = max(REGULARISATION, key=lambda strength: _accuracy(fitted(pipeline, learn, strength), choose) or 0.0)
+    acc = _accuracy(fitted(pipeline, train, best), test)
+    model = fitted(pipeline, labelled, best)
     unmatched = feats.where(F.col("n_matches") == 0)
     out = model.transform(unmatched).select(
         "post_id",

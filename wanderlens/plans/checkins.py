@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import valid_point
 from wanderlens.functions.temporal import local_time, ntz_epoch_seconds, weekday_name
-from wanderlens.operators import counts, sessions
+from wanderlens.operators import counts, encounters, sessions
 from wanderlens.operators.dedupe import dedupe_checkins as _dedupe_checkins
 from wanderlens.operators.nearest import assign_nearest_city
 from wanderlens.operators.paths import path_points, time_order, with_previous
@@ -387,6 +387,11 @@ def checkin_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots(read_checkins(spark, folder))
 
 
+def user_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who checked in within a kilometre and an hour of each other, and how often."""
+    return encounters.user_encounters(read_checkins(spark, folder))
+
+
 def next_city_moves(spark: SparkSession, folder: str, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """City moves split by time: the earliest ``train_fraction`` to learn from, the rest to test on."""
     from wanderlens.session import shared_dir

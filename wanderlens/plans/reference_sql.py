@@ -382,6 +382,16 @@ SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, token) AS INTEGER) A
 FROM c ORDER BY n_occurrences DESC, token LIMIT 100"""
 
 
+USER_ENCOUNTERS_SQL = f"""WITH
+p AS (SELECT DISTINCT user_id, checkin_id, utc_time, lat, lon FROM checkins WHERE utc_time IS NOT NULL AND {valid()}),
+met AS (SELECT a.user_id AS user_a, b.user_id AS user_b, a.checkin_id AS id_a, b.checkin_id AS id_b, a.utc_time AS ta, b.utc_time AS tb
+        FROM p a JOIN p b ON b.utc_time BETWEEN a.utc_time - INTERVAL 60 MINUTE AND a.utc_time + INTERVAL 60 MINUTE
+        WHERE a.user_id < b.user_id AND {haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 1)
+SELECT user_a, user_b, count(DISTINCT struct_pack(a := id_a, b := id_b)) AS n_encounters,
+       min(least(ta, tb)) AS first_time, max(greatest(ta, tb)) AS last_time
+FROM met GROUP BY user_a, user_b"""
+
+
 def reference_sql() -> dict[str, str]:
     """Report name -> DuckDB statement."""
     return {
