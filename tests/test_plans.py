@@ -57,3 +57,10 @@ def test_sentiment_scores_without_a_second_post_shuffle(spark):
     hashed = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     # One exchange by post_id, one for the final (city, weekday) totals, one for the lexicon.
     assert len(hashed) == 3, plan
+
+
+def test_moves_between_cities_locate_checkins_once(spark):
+    moves = C.city_moves(spark, data_dir("sf0.01"))
+    moves.collect()
+    plan = moves._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet [session_id") == 1 and "ReusedExchange" in plan

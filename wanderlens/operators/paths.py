@@ -68,21 +68,15 @@ def with_previous(
     group, order, values = list(group), list(order), list(values)
     b = points.withColumn("_b", bucket)
     w = Window.partitionBy(*group, "_b").orderBy(*order)
-    inner = b.withColumn("_first", F.row_number().over(w) == 1)
-    for v in values:
-        inner = inner.withColumn(f"_lag_{v}", F.lag(v).over(w))
-    # Last point of each bucket, and the last point of the previous non-empty bucket.
-    # The summary is taken from the windowed rows, which are already partitioned by
-    # (group, bucket): both branches share one exchange and the input is computed once.
-    summary = inner.groupBy(*group, "_b").agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
-    wb = Window.partitionBy(*group).orderBy("_b")
-    entry = summary.select(*group, "_b", F.lag("_last").over(wb).alias("_prev"))
-    joined = inner.join(entry, [*group, "_b"], "left")
-    for v in values:
-        joined = joined.withColumn(
-            f"prev_{v}", F.when(F.col("_first"), F.col(f"_prev.{v}")).otherwise(F.col(f"_lag_{v}"))
-        )
-    return joined.drop("_b", "_first", "_prev", *[f"_lag_{v}" for v in values])
+    placed = b.withColumn("_first", F.row_number().over(w) == 1).withColumn("_last", F.lead(F.lit(True)).over(w).isNull())
+    lagged = placed.select("*", *[F.lag(v).over(w).alias(f"prev_{v}") for v in values])
+    columns = [*points.columns, *[f"prev_{v}" for v in values]]
+    # The first point of a bucket follows the last one of the bucket before it, so a
+    # window over these ends alone finds it. Both branches need the same columns and
+    # therefore share one exchange: the input is computed once.
+    path = Window.partitionBy(*group).orderBy(*order)
+    ends = placed.where("_first or _last").select("*", *[F.lag(v).over(path).alias(f"prev_{v}") for v in values])
+    return lagged.where("not _first").select(columns).unionByName(ends.where("_first").select(columns))
 
 
 def path_legs(
@@ -113,39 +107,63 @@ def path_lengths(
     per (group, bucket), then the one leg entering each bucket is added from the
     bucket summary, so no step holds a whole group, and one scan gives it all.
     """
-    group = list(group)
-    order = list(order)
+    return joined_pieces(path_pieces(rows, group, order, bucket, on_path, span), group)
+
+
+def path_pieces(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    on_path: Column | None = None,
+    span: str | None = None,
+) -> DataFrame:
+    """The paths of :func:`path_lengths` cut into one piece per group and bucket, which can be stored and joined later.
+
+    A piece has its ``km``, its ``rows``, and its ``head`` and ``tail``: the
+    first and last point with the columns of ``order`` in front. Pieces with
+    ``on`` false only count rows that are off the path.
+    """
+    group, order = list(group), list(order)
     on = F.lit(True) if on_path is None else F.coalesce(on_path, F.lit(False))
     spread = F.pmod(F.hash(*order), F.lit(OFF_PATH_BUCKETS)).cast("bigint")
-    b = rows.withColumn("_on", on).withColumn("_b", F.when(F.col("_on"), bucket).otherwise(spread))
-    w = Window.partitionBy(*group, "_on", "_b").orderBy(*order)
+    cut = rows.withColumn("on", on).withColumn("bucket", F.when(F.col("on"), bucket).otherwise(spread))
+    w = Window.partitionBy(*group, "on", "bucket").orderBy(*order)
     legs = haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
-    key = F.struct(*order)
-    point = F.when(F.col("_on"), F.struct("lat", "lon"))
-    ends = [F.min(span).alias("_low"), F.max(span).alias("_high")] if span else []
-    per_bucket = (
-        b.withColumn("_leg", F.when(F.col("_on"), legs))
-        .groupBy(*group, "_on", "_b")
+    point = F.when(F.col("on"), F.struct(*order, *[c for c in ("lat", "lon") if c not in order]))
+    ends = [F.min(span).alias("low"), F.max(span).alias("high")] if span else []
+    return (
+        cut.withColumn("leg", F.when(F.col("on"), legs))
+        .groupBy(*group, "on", "bucket")
         .agg(
-            F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("_inner"),
-            F.count(F.lit(1)).alias("_n"),
-            F.min_by(point, key).alias("_firstp"),
-            F.max_by(point, key).alias("_lastp"),
+            F.coalesce(F.sum("leg"), F.lit(0.0)).alias("km"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min(point).alias("head"),
+            F.max(point).alias("tail"),
             *ends,
         )
     )
-    # Buckets off the path come first and have no points, so no leg starts or ends there.
-    wb = Window.partitionBy(*group).orderBy("_on", "_b")
-    prev = F.lag("_lastp").over(wb)
-    entering = F.coalesce(haversine_km(prev["lat"], prev["lon"], F.col("_firstp.lat"), F.col("_firstp.lon")), F.lit(0.0))
-    totals = [F.min("_low").alias("first_value"), F.max("_high").alias("last_value")] if span else []
+
+
+def leg_between(tail: Column | str, head: Column | str) -> Column:
+    """Distance from the end of one piece to the start of the next; null if either has no point."""
+    tail, head = (F.col(c) if isinstance(c, str) else c for c in (tail, head))
+    return haversine_km(tail["lat"], tail["lon"], head["lat"], head["lon"])
+
+
+def joined_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Pieces laid end to end: the columns of :func:`path_lengths`."""
+    # Pieces off the path come first and have no points, so no leg starts or ends there.
+    along = Window.partitionBy(*group).orderBy("on", "bucket")
+    entering = F.coalesce(leg_between(F.lag("tail").over(along), "head"), F.lit(0.0))
+    totals = [F.min("low").alias("first_value"), F.max("high").alias("last_value")] if "low" in pieces.columns else []
     return (
-        per_bucket.withColumn("_enter", entering)
+        pieces.withColumn("enter", entering)
         .groupBy(*group)
         .agg(
-            (F.sum("_inner") + F.sum("_enter")).alias("path_km"),
-            F.sum(F.when(F.col("_on"), F.col("_n")).otherwise(0)).alias("n_points"),
-            F.sum("_n").alias("n_rows"),
+            (F.sum("km") + F.sum("enter")).alias("path_km"),
+            F.sum(F.when(F.col("on"), F.col("rows")).otherwise(0)).alias("n_points"),
+            F.sum("rows").alias("n_rows"),
             *totals,
         )
     )
