@@ -8,12 +8,15 @@ each step is one join of the transition table with the current vector and
 one aggregation by target node, so the lazy plan grows linearly. Several
 steps are planned together, then materialised with a reliable checkpoint
 that cuts the lineage; iteration stops when the L1 change falls below the
-tolerance, and the result is normalised to sum to 1.
+tolerance, and the result is normalised to sum to 1. Many separate graphs can
+advance together, each with its own N, stopping test and sum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -26,49 +29,56 @@ def pagerank(
     max_iter: int = 500,
     steps_per_checkpoint: int = 10,
     broadcast_max_nodes: int = 0,
+    graph_of: Callable[[Column], Column] = lambda node: F.lit(0),
 ) -> DataFrame:
-    """``edges(src, dst, weight)`` with positive weights -> ``(node, score)``, scores summing to 1."""
+    """``edges(src, dst, weight)`` with positive weights -> ``(node, score)``, scores summing to 1.
+
+    ``graph_of`` gives the graph that a node belongs to, where there are
+    several; no edge may join two graphs, and each one's scores sum to 1.
+    """
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
+    per_graph = nodes.groupBy(graph_of(F.col("node")).alias("graph")).agg(F.count(F.lit(1)).alias("n"))
+    based = nodes.withColumn("graph", graph_of(F.col("node"))).join(per_graph, "graph")
+    based = based.select("node", (F.lit(1.0) / F.col("n")).alias("share")).checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     trans = (
         edges.groupBy("src", "dst")
         .agg(F.sum("weight").alias("w"))
         .join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("w_out") * F.lit(damping)).alias("p"))
+        .join(based.withColumnRenamed("node", "dst"), "dst")
+        .select("src", "dst", (F.col("w") / F.col("w_out") * F.lit(damping)).alias("p"), (F.lit(1 - damping) * F.col("share")).alias("base"))
         .checkpoint()
     )
-    base = (1 - damping) / n
     # Broadcasting the rank vector (for graphs of at most ``broadcast_max_nodes``
     # nodes) saves the join shuffle but costs a separate job per step; measured
     # slower on small graphs, so it is off unless asked for.
     small = n <= broadcast_max_nodes
     hint = F.broadcast if small else (lambda df: df)
     # Nodes nobody moves into keep the jump share alone at every step.
-    sources = nodes.join(trans.select(F.col("dst").alias("node")).distinct(), "node", "left_anti").withColumn(
-        "x", F.lit(base)
-    ).checkpoint()
-    x = nodes.withColumn("x", F.lit(1.0 / n))
+    sources = based.join(trans.select(F.col("dst").alias("node")).distinct(), "node", "left_anti")
+    sources = sources.select("node", (F.lit(1 - damping) * F.col("share")).alias("x")).checkpoint()
+    x = based.withColumnRenamed("share", "x")
     it = 0
     while it < max_iter:
         prev = x
         for _ in range(steps_per_checkpoint):
             flow = trans.join(hint(x.withColumnRenamed("node", "src")), "src").groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("p") * F.col("x")).alias("flow")
+                F.sum(F.col("p") * F.col("x")).alias("flow"), F.max("base").alias("base")
             )
-            x = flow.select("node", (F.lit(base) + F.col("flow")).alias("x")).unionByName(sources)
+            x = flow.select("node", (F.col("base") + F.col("flow")).alias("x")).unionByName(sources)
             it += 1
         x = x.checkpoint()
-        delta = x.join(prev.withColumnRenamed("x", "_old"), "node").agg(
-            F.sum(F.abs(F.col("x") - F.col("_old"))).alias("d")
-        ).first()["d"]
+        moved = x.join(prev.withColumnRenamed("x", "_old"), "node").groupBy(graph_of(F.col("node")).alias("graph"))
+        delta = moved.agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("d")).agg(F.max("d")).first()[0]
         if delta < tol:
             break
     else:
         raise RuntimeError(f"PageRank still moved by {delta} after {it} steps; raise max_iter or tol")
-    total = x.agg(F.sum("x").alias("t"))
-    return x.crossJoin(total).select("node", (F.col("x") / F.col("t")).alias("score"))
+    ranked = x.withColumn("graph", graph_of(F.col("node")))
+    total = ranked.groupBy("graph").agg(F.sum("x").alias("t"))
+    return ranked.join(total, "graph").select("node", (F.col("x") / F.col("t")).alias("score"))

@@ -5,14 +5,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wanderlens.functions.geo import valid_point
+from wanderlens.functions.geo import haversine_km, valid_point
 from wanderlens.functions.temporal import local_time, ntz_epoch_seconds, weekday_name
 from wanderlens.operators import counts, encounters, sessions
 from wanderlens.operators.dedupe import dedupe_checkins as _dedupe_checkins
 from wanderlens.operators.nearest import assign_nearest_city
+from wanderlens.operators.overlap import most_similar
 from wanderlens.operators.paths import path_points, time_order, with_previous
 from wanderlens.operators.ranking import top_k
 from wanderlens.sources.tables import CHECKIN_COLUMNS, read_checkins, read_cities
@@ -269,10 +272,10 @@ def user_travel_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _located_path_points(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str], object]:
+def _located_path_points(spark: SparkSession, folder: str, carry: Sequence[str] = ()) -> tuple[DataFrame, list[str], object]:
     order, keep, bucket = time_order()
     located = assign_nearest_city(
-        path_points(read_checkins(spark, folder).select("session_id", "utc_time", "seq", "lat", "lon"), keep),
+        path_points(read_checkins(spark, folder).select("session_id", "utc_time", "seq", "lat", "lon", *carry), keep),
         read_cities(spark, folder),
     )
     return located, order, bucket
@@ -293,7 +296,12 @@ def multi_city_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive path points assigned different (city, country) pairs."""
-    points, order, bucket = _located_path_points(spark, folder)
+    return _moves(spark, folder)
+
+
+def _moves(spark: SparkSession, folder: str, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`city_moves` with the columns ``carry`` of the second point."""
+    points, order, bucket = _located_path_points(spark, folder, carry)
     prev = with_previous(points, ["session_id"], order, bucket, ["city", "country"])
     return prev.where(
         F.col("prev_city").isNotNull()
@@ -305,6 +313,7 @@ def city_moves(spark: SparkSession, folder: str) -> DataFrame:
         F.col("prev_country").alias("from_country"),
         F.col("city").alias("to_city"),
         F.col("country").alias("to_country"),
+        *carry,
     )
 
 
@@ -339,6 +348,22 @@ def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def city_transition_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of cities over the moves of each local month, every month a graph of its own."""
+    from wanderlens.operators.graph import pagerank
+    from wanderlens.session import shared_dir
+
+    shared_dir(spark)
+    month = F.trunc(F.to_date(local_time()), "month")
+    moves = _moves(spark, folder, ["tz_offset_min"]).withColumn("month", month).where("month is not null")
+    edges = moves.groupBy(
+        F.struct("month", F.col("from_city").alias("city"), F.col("from_country").alias("country")).alias("src"),
+        F.struct("month", F.col("to_city").alias("city"), F.col("to_country").alias("country")).alias("dst"),
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    ranked = pagerank(edges, graph_of=lambda node: node["month"])
+    return ranked.select("node.month", "node.city", "node.country", "score")
+
+
 def city_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of (city, country) nodes over the weighted graph of moves between cities."""
     from wanderlens.operators.graph import pagerank
@@ -387,6 +412,31 @@ def checkin_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots(read_checkins(spark, folder))
 
 
+def similar_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cities that share most visitors with each assigned city."""
+    visits = located_checkins(spark, folder).where("city is not null").select("city", "country", "user_id")
+    return most_similar(visits, ["city", "country"], "user_id")
+
+
+def implausible_moves(spark: SparkSession, folder: str, least_km: float = 50.0, most_kmh: float = 1000.0) -> DataFrame:
+    """Consecutive check-ins of a user, across sessions, that are too far apart for the time between them."""
+    order, keep, bucket = time_order()
+    points = path_points(read_checkins(spark, folder).select("user_id", "checkin_id", *order, "lat", "lon"), keep)
+    points = points.withColumn("s", ntz_epoch_seconds("utc_time"))
+    legs = with_previous(points, ["user_id"], order, bucket, ["checkin_id", "seq", "s", "lat", "lon"])
+    legs = legs.withColumn("elapsed_s", F.col("s") - F.col("prev_s"))
+    legs = legs.withColumn("distance_km", haversine_km("prev_lat", "prev_lon", "lat", "lon"))
+    return legs.where((F.col("distance_km") >= least_km) & (F.col("distance_km") > most_kmh * F.col("elapsed_s") / 3600)).select(
+        "user_id",
+        F.col("prev_checkin_id").alias("from_checkin_id"),
+        F.col("prev_seq").alias("from_seq"),
+        F.col("checkin_id").alias("to_checkin_id"),
+        F.col("seq").alias("to_seq"),
+        "elapsed_s",
+        "distance_km",
+    )
+
+
 def user_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of users who checked in within a kilometre and an hour of each other, and how often."""
     return encounters.user_encounters(read_checkins(spark, folder))

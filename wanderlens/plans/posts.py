@@ -12,6 +12,7 @@ from wanderlens.functions.temporal import epoch_local_date, epoch_local_hour, we
 from wanderlens.functions.text import tokenize
 from wanderlens.operators import sentiment
 from wanderlens.operators.dedupe import dedupe_posts as _dedupe_posts
+from wanderlens.operators.keywords import distinctive_tokens
 from wanderlens.operators.ranking import top_k
 from wanderlens.sources.tables import POST_COLUMNS, read_posts, read_word_lists
 
@@ -171,6 +172,13 @@ def top_unmatched_tokens(spark: SparkSession, folder: str, k: int = 100) -> Data
     return top_k(counts, [F.desc("n_occurrences"), F.asc("token")], k).select("rank", "token", "n_occurrences")
 
 
+def city_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set the English posts of each US city apart from those of all others."""
+    unique = sentiment.unique_posts(sentiment.kept_posts(read_posts(spark, folder)), ["city", "text"])
+    words = distinctive_tokens(unique.select("city", tokenize("text").alias("tokens")), "city")
+    return words.withColumnRenamed("n_texts", "n_posts")
+
+
 def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Polarity predicted by a text model for posts the word lists cannot score.
 

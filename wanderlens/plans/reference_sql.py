@@ -392,6 +392,41 @@ SELECT user_a, user_b, count(DISTINCT struct_pack(a := id_a, b := id_b)) AS n_en
 FROM met GROUP BY user_a, user_b"""
 
 
+SIMILAR_CITIES_SQL = f"""WITH {LOCATED_CTE},
+v AS (SELECT DISTINCT city, country, user_id FROM located WHERE city IS NOT NULL),
+n AS (SELECT city, country, count(*) AS n FROM v GROUP BY ALL),
+p AS (SELECT a.city, a.country, b.city AS other_city, b.country AS other_country, count(*) AS n_common
+      FROM v a JOIN v b USING (user_id) WHERE (a.city, a.country) <> (b.city, b.country) GROUP BY ALL),
+s AS (SELECT p.*, n_common / (n.n + m.n - n_common) AS similarity
+      FROM p JOIN n USING (city, country) JOIN n m ON m.city = other_city AND m.country = other_country)
+SELECT city, country, CAST(row_number() OVER (PARTITION BY city, country ORDER BY similarity DESC, other_city, other_country) AS INTEGER) AS rank,
+       other_city, other_country, n_common, similarity
+FROM s QUALIFY rank <= 10"""
+
+IMPLAUSIBLE_MOVES_SQL = f"""WITH
+p AS (SELECT * FROM checkins WHERE utc_time IS NOT NULL AND {valid()}),
+l AS (SELECT user_id, lag(checkin_id) OVER w AS from_checkin_id, lag(seq) OVER w AS from_seq, checkin_id AS to_checkin_id, seq AS to_seq,
+             CAST(epoch(utc_time) - epoch(lag(utc_time) OVER w) AS BIGINT) AS elapsed_s,
+             {haversine('lag(lat) OVER w', 'lag(lon) OVER w', 'lat', 'lon')} AS distance_km
+      FROM p WINDOW w AS (PARTITION BY user_id ORDER BY utc_time, seq))
+SELECT * FROM l WHERE distance_km >= 50 AND distance_km > 1000 * elapsed_s / 3600"""
+
+CITY_DISTINCTIVE_WORDS_SQL = f"""WITH
+k AS (SELECT DISTINCT ON (post_id) * FROM posts WHERE {_KEPT}),
+t AS (SELECT DISTINCT post_id, city, unnest({_TOKENS}) AS token FROM k),
+c AS (SELECT city, token, count(*) AS o11, sum(count(*)) OVER (PARTITION BY token) AS n_token FROM t GROUP BY city, token),
+g AS (SELECT city, count(*) AS n_city, sum(count(*)) OVER () AS n_all FROM k GROUP BY city),
+o AS (SELECT city, token, o11, n_token - o11 AS o12, n_city - o11 AS o21, n_all - n_token - n_city + o11 AS o22, n_token, n_city, n_all
+      FROM c JOIN g USING (city) WHERE o11 * n_all > n_token * n_city),
+s AS (SELECT city, token, o11 AS n_posts, 2 * (
+        o11 * ln(o11 * n_all / (n_token * n_city))
+        + CASE WHEN o12 = 0 THEN 0 ELSE o12 * ln(o12 * n_all / (n_token * (n_all - n_city))) END
+        + CASE WHEN o21 = 0 THEN 0 ELSE o21 * ln(o21 * n_all / ((n_all - n_token) * n_city)) END
+        + CASE WHEN o22 = 0 THEN 0 ELSE o22 * ln(o22 * n_all / ((n_all - n_token) * (n_all - n_city))) END) AS score FROM o)
+SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY round(score, 9) DESC, token) AS INTEGER) AS rank, token, n_posts, score
+FROM s QUALIFY rank <= 10"""
+
+
 def reference_sql() -> dict[str, str]:
     """Report name -> DuckDB statement."""
     return {
