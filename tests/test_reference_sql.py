@@ -3,11 +3,11 @@
 import pytest
 
 from tests.helpers import assert_same, data_dir, duck, duck_rows, spark_rows
-from wanderlens.plans import checkins, loading, posts
+from wanderlens.plans import checkins, exports, loading, posts
 from wanderlens.plans.reference_sql import reference_sql
 
 REPORTS = {}
-for module in (checkins, loading, posts):
+for module in (checkins, exports, loading, posts):
     for name in reference_sql():
         if hasattr(module, name):
             REPORTS[name] = getattr(module, name)

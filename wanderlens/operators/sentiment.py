@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wanderlens.functions.temporal import epoch_local_date, weekday_name
+from wanderlens.functions.temporal import WEEKDAY_NAMES, epoch_local_date, weekday_name
 from wanderlens.functions.text import tokenize
 
 # Filter of the city-level sentiment reports: exact, case-sensitive values.
@@ -124,6 +124,11 @@ def city_weekday_sentiment(posts: DataFrame, lexicon: DataFrame, shift_days: int
     )
 
 
+def next_weekdays() -> list[tuple[str, str]]:
+    """Each weekday's name with that of the day after."""
+    return list(zip(WEEKDAY_NAMES, WEEKDAY_NAMES[1:] + WEEKDAY_NAMES[:1]))
+
+
 def sentiment_sort_key(city: Column | str = "city", weekday: Column | str = "weekday") -> Column:
     """The text 'city weekday' by which the totals are written (code point order)."""
     return F.concat_ws(" ", F.col(city) if isinstance(city, str) else city, F.col(weekday) if isinstance(weekday, str) else weekday)

@@ -57,14 +57,26 @@ def valid_cities(cities: DataFrame) -> DataFrame:
     )
 
 
-def load_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Cities with a valid point, all columns unchanged; fails when none is left."""
-    cities = valid_cities(read_cities(spark, folder))
+def _some(cities: DataFrame) -> DataFrame:
     if cities.isEmpty():
         raise ValueError(NO_CITIES)
     return cities
 
 
+def load_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities with a valid point, all columns unchanged; fails when none is left."""
+    return _some(valid_cities(read_cities(spark, folder)))
+
+
+def cities_at(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Valid cities of a table, or with ``text`` of a text file in line order; fails when none is left.
+
+    A line needs all five fields; one that is left out keeps its place in the numbering.
+    """
+    cities = read_city_file(spark, path).where("country is not null") if text else spark.read.parquet(path)
+    return _some(valid_cities(cities))
+
+
 def _write_split(parsed: DataFrame, accepted: DataFrame, out_dir: str) -> None:
     # Two scans of the lines cost less than keeping every parsed line between the writes.
     write_table(accepted, os.path.join(out_dir, "accepted"))
@@ -85,10 +97,7 @@ def run_load_posts(spark: SparkSession, dump_path: str, out_dir: str, text: bool
 
 def run_load_cities(spark: SparkSession, cities_path: str, out_path: str, text: bool = False) -> None:
     """Validate the city list (a table, or a text file) and write the lookup table; fails when no city is left."""
-    cities = valid_cities(read_city_file(spark, cities_path) if text else spark.read.parquet(cities_path))
-    if cities.isEmpty():
-        raise ValueError(NO_CITIES)
-    write_table(cities.orderBy("city_ord"), out_path)
+    write_table(cities_at(spark, cities_path, text).orderBy("city_ord"), out_path)
 
 
 def run_city_weekday_sentiment(

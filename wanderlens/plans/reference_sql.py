@@ -427,6 +427,12 @@ SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY round(score, 9)
 FROM s QUALIFY rank <= 10"""
 
 
+CHECKIN_EXPORT_REPORT_SQL = f"""WITH checkins AS (SELECT *, line_no AS seq FROM ({LOAD_CHECKINS_SQL})), {LOCATED_CTE}
+SELECT * EXCLUDE (seq, city, country, city_ord, distance_km), utc_time + to_minutes(tz_offset_min) AS local_time, city, country FROM located"""
+
+POST_EXPORT_REPORT_SQL = f"WITH posts AS (SELECT *, line_no AS post_id FROM ({LOAD_POSTS_SQL})), {CITY_WEEKDAY_SENTIMENT_SQL.removeprefix('WITH ')}"
+
+
 def reference_sql() -> dict[str, str]:
     """Report name -> DuckDB statement."""
     return {

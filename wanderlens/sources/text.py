@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wanderlens.operators.ranking import global_rank
+
 # Bits of monotonically_increasing_id that count rows within a partition.
 _POSITION_BITS = 33
 # Bits of a line number for the place within a file, the rest numbering the files.
@@ -60,13 +62,15 @@ def read_export(spark: SparkSession, path: str, text: bool = False) -> DataFrame
 def read_city_file(spark: SparkSession, path: str) -> DataFrame:
     """A tab-separated city file (name, latitude, longitude, country code, country) as the city table.
 
-    ``city_ord`` follows the order of the lines. A field that is missing or no
-    number becomes null; blank lines are skipped.
+    ``city_ord`` is the line's position in the file, from 0 and without gaps,
+    however many pieces the file is read in. A field that is missing or no
+    number becomes null.
     """
-    lines = read_lines(spark, path).withColumn("_f", F.split(F.regexp_replace("line", r"\r\z", ""), "\t", -1)).where("trim(line) != ''")
+    lines = global_rank(read_lines(spark, path).select("line_no", "line"), [F.asc("line_no")], "place")
+    lines = lines.withColumn("_f", F.split(F.regexp_replace("line", r"\r\z", ""), "\t", -1))
     field = [F.get("_f", F.lit(i)) for i in range(5)]
     return lines.select(
-        F.col("line_no").alias("city_ord"),
+        (F.col("place") - 1).alias("city_ord"),
         field[0].alias("city"),
         field[1].try_cast("double").alias("lat"),
         field[2].try_cast("double").alias("lon"),
