@@ -106,7 +106,6 @@ def test_token_ids_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\t ", "a", "don't", "Été", "42", "...", " ", "\x1c", "\x85", "<|endoftext|>", "\U0001f600", "word"]
     for _ in range(3000):
@@ -260,6 +259,14 @@ def test_minhash_estimates_common_shingles(spark):
         assert abs(r["got"] - r["want"]) < 0.09
 
 
+def test_unrelated_short_texts_have_unlike_fingerprints():
+    rng, fingerprint = random.Random(12), minhash.fingerprinter()()
+    for words in range(1, 11):
+        prints = [fingerprint(" ".join(f"w{rng.randint(0, 10**9)}" for _ in range(words))) for _ in range(60)]
+        agree = [sum(a == b for a, b in zip(prints[i], prints[j])) / minhash.BINS for i in range(60) for j in range(i)]
+        assert max(agree) < 0.2 and 0.055 < sum(agree) / len(agree) < 0.07
+
+
 def test_language_of_unseen_texts(spark, empty):
     # Made-up languages: each has its own syllables.
     rng = random.Random(9)

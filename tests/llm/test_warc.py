@@ -59,3 +59,16 @@ def test_reading_goes_on_after_a_wrong_length(spark, scratch_dir):
     rows = warc.read_warc(spark, f"{scratch_dir}/warc").collect()
     assert sorted(r["record_type"] for r in rows) == ["response"] * 4 + ["skipped"] + ["warcinfo"] * 2
     assert [bytes(r["payload"]) for r in rows if r["record_type"] == "skipped"] == [b"lost bytes\n"]
+
+
+def test_reading_warc_goes_on_after_damaged_headers():
+    def record(name, body, *fields):
+        head = [f"WARC-Record-ID: <{name}>", "WARC-Type: resource", f"Content-Length: {len(body)}", *fields]
+        return b"WARC/1.0\r\n" + "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+    # Made-up records, some deliberately damaged: no length, no identifier, a header that is cut off.
+    whole = [record("a", b"one"), record("b", b"two"), record("c", b"three")]
+    for damage in ((b"Content-Length: 3", b"Content-Size: 3"), (b"WARC-Record-ID", b"Record")):
+        content = whole[0] + whole[1].replace(*damage) + whole[2]
+        assert [body for _, body in warc.warc_records(content)] == [b"one", b"three"]
+    assert [body for _, body in warc.warc_records(whole[0] + whole[1][:30])] == [b"one"]

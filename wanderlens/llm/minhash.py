@@ -15,6 +15,7 @@ BINS = 1 << BIN_BITS
 CODE_BITS = 4
 SHINGLE_WORDS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+NUMBERS = np.arange(1, BINS + 1, dtype=np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def _probe_order() -> np.ndarray:
@@ -47,13 +48,16 @@ def fingerprinter(words: int = SHINGLE_WORDS):
             bins = (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
             least = np.flatnonzero(np.diff(bins, prepend=-1))  # the smallest hash of each bin
             filled = bins[least]
-            codes = np.zeros(BINS, np.uint8)
-            codes[filled] = hashes[least] & np.uint64((1 << CODE_BITS) - 1)
+            lowest = np.zeros(BINS, np.uint64)
+            lowest[filled] = hashes[least]
             empty = np.ones(BINS, bool)
             empty[filled] = False
             empty = np.flatnonzero(empty)
             if len(empty):
-                codes[empty] = codes[filled[order[np.ix_(empty, filled)].argmin(axis=1)]]
+                lowest[empty] = lowest[filled[order[np.ix_(empty, filled)].argmin(axis=1)]]
+            # With the bin's number mixed in, a hash that fills several bins gives each a code of its own.
+            mixed = (lowest ^ NUMBERS) * FACTOR
+            codes = ((mixed ^ (mixed >> np.uint64(32))) & np.uint64((1 << CODE_BITS) - 1)).astype(np.uint8)
             return (codes[::2] << 4 | codes[1::2]).tobytes().hex()
 
         return fingerprint
@@ -64,9 +68,9 @@ def fingerprinter(words: int = SHINGLE_WORDS):
 def fingerprint_column(text: Column | str, words: int = SHINGLE_WORDS) -> Column:
     """Fingerprint of a text's shingles of ``words`` lower-cased words: 512 codes of 4 bits, as 512 hex digits.
 
-    Each shingle is hashed once; its top bits choose a bin, and a bin keeps the
-    lowest bits of its smallest hash. An empty bin takes the code of the first
-    filled bin in its own random order. Equal texts have equal fingerprints.
+    Each shingle is hashed once; its top bits choose a bin, and a bin keeps its
+    smallest hash. An empty bin takes that of the first filled bin in its own
+    random order. The code is the lowest bits of the hash mixed with the bin's number. Equal texts have equal fingerprints.
     Shorter texts are one shingle; null and blank texts give an empty string.
     """
     return per_text(fingerprinter(words), "string", pa.string())(text)

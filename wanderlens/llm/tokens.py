@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from functools import lru_cache
@@ -13,6 +14,7 @@ import tiktoken
 from wanderlens.llm.texts import Remembered
 
 RANKS = "byte_bpe_50k.tiktoken"
+SETTINGS = "byte_bpe_50k.json"
 # The tokenizer's own rule for cutting a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOUBLE_SPACE = re.compile(r"\s\s")
@@ -24,12 +26,18 @@ class TokenIds:
 
     The cutting rule always starts a new piece at a space between two other
     characters, so the ids of a text are those of its parts between such
-    spaces, which repeat and are remembered. ``folder`` holds the vocabulary
-    (default: the environment variable TOKENIZER_DIR).
+    spaces, which repeat and are remembered. A text that spells out a special
+    token has that token's id there, as with the tokenizer itself. ``folder``
+    holds the vocabulary (default: the environment variable TOKENIZER_DIR).
     """
 
     def __init__(self, folder: str | None = None):
-        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
+        folder = folder or os.environ["TOKENIZER_DIR"]
+        with open(os.path.join(folder, SETTINGS), encoding="utf-8") as settings:
+            added = {token["content"]: pack("<I", token["id"]) for token in json.load(settings)["added_tokens"]}
+        self._added = added
+        self._cut = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
+        with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         coder = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._coder = coder
@@ -40,6 +48,13 @@ class TokenIds:
         return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
+        done, ids = 0, []
+        for mark in self._cut.finditer(text):
+            ids += [self._plain(text[done : mark.start()]), self._added[mark[0]]]
+            done = mark.end()
+        return b"".join([*ids, self._plain(text[done:])])
+
+    def _plain(self, text: str) -> bytes:
         first, *rest = SAFE_CUT.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         self._after_space.trim()
         return self._whole(first) + b"".join(map(self._after_space.__getitem__, rest))

@@ -9,10 +9,12 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REVISIT_BYTES = 100
+# Names the kind of revisit record in which the payload equals an earlier one; fixed by the WARC standard.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 20_000
 BATCH_BYTES = 8_000_000
 
@@ -176,13 +178,13 @@ def convert_arc(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_files(parse, RECORD), RECORD)
 
 
-def mark_revisits(records: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
+def mark_revisits(records: DataFrame, least: int = REVISIT_BYTES, first_by: Column | None = None) -> DataFrame:
     """Responses whose payload was captured earlier become ``revisit`` records that name the first capture.
 
-    The first of equal payloads is that with the smallest date, then URI, then
-    identifier. Payloads under ``least`` bytes are kept as they are.
+    The first of equal payloads is that with the smallest ``first_by`` (default:
+    the date), then URI, then identifier. Payloads under ``least`` bytes are kept as they are.
     """
-    order = F.struct("record_date", "target_uri", "record_id")
+    order = F.struct((F.col("record_date") if first_by is None else first_by).alias("by"), "target_uri", "record_id")
     large = (F.col("record_type") == "response") & (F.col("payload_bytes") >= least)
     first = records.where(large).groupBy("payload_digest").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     joined = records.join(first.select("payload_digest", "first"), "payload_digest", "left")
@@ -211,6 +213,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         "WARC-Target-URI": F.when(F.col("record_type") != "warcinfo", F.col("target_uri")),
         "WARC-IP-Address": F.col("ip"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "payload_digest"),
+        "WARC-Profile": F.when(F.col("record_type") == "revisit", F.lit(REVISIT_PROFILE)),
         "WARC-Refers-To": F.when(F.col("refers_to").isNotNull(), F.format_string("<%s>", "refers_to")),
         "WARC-Refers-To-Target-URI": F.col("refers_to_uri"),
         "X-Payload-Length": F.col("payload_bytes").cast("string"),
@@ -227,12 +230,21 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and content of every record of a WARC file."""
+    """Header fields (names in lower case) and content of every record of a WARC file.
+
+    A header that is cut off or lacks its type, identifier or length is passed
+    over, and reading goes on at the next one.
+    """
     content, at = inflated(content), 0
     while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
+        end = content.find(b"\r\n\r\n", at)
+        if end < 0:
+            return
         lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
         header = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        if not header.get("content-length", "").isdigit() or not header.keys() >= {"warc-type", "warc-record-id"}:
+            at += 5
+            continue
         at = end + 4 + int(header["content-length"])
         yield header, content[end + 4 : at]
 
@@ -260,7 +272,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 header["warc-record-id"].strip("<>"),
                 kind,
                 header.get("warc-target-uri"),
-                header["warc-date"],
+                header.get("warc-date"),
                 header.get("warc-ip-address"),
                 header.get("x-payload-type", header.get("content-type")),
                 http,
