@@ -238,7 +238,7 @@ def test_learned_polarity_keeps_up_with_majority_class(spark):
     from wanderlens.operators.learn import learned_polarity
 
     folder = data_dir("sf0.1")
-    scored = P._scored(spark, folder, P.read_posts(spark, folder), ["text"])
+    scored = P.scored_texts(spark, folder)
     _, acc = learned_polarity(scored, P.lexicon(spark, folder))
     labelled = scored.where(F.col("polarity") != 0)
     share = labelled.agg(F.avg((F.col("polarity") > 0).cast("double"))).first()[0]

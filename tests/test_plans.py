@@ -64,3 +64,10 @@ def test_moves_between_cities_locate_checkins_once(spark):
     moves.collect()
     plan = moves._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet [session_id") == 1 and "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["post_score", "post_polarity", "city_weekday_sentiment", "hourly_sentiment"])
+def test_scoring_shuffles_no_texts(spark, name):
+    plan = _plan(getattr(P, name)(spark, data_dir("sf0.01")))
+    shuffles = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert shuffles and not any("text#" in part for part in shuffles)

@@ -2,10 +2,9 @@
 
 A post's score is the sum of the lexicon polarity of its tokens (repeats
 count, misses add 0) and its polarity is the sign of the score. Scoring is a
-join, not a driver-side map: tokens are exploded next to their post, joined
-to the lexicon (Spark broadcasts it when its measured size is small) and
-summed back per post. When posts arrive already partitioned by ``post_id``
-the sum reuses that partitioning, so scoring adds no shuffle.
+join, not a driver-side map: tokens are exploded where their post lies, joined
+to the lexicon (Spark broadcasts it when its measured size is small) and summed
+per post before anything is shuffled, so texts stay where they are.
 """
 
 from __future__ import annotations
@@ -77,24 +76,29 @@ def score_posts(
     carry: Sequence[str] = (),
     with_matches: bool = False,
 ) -> DataFrame:
-    """Per post_id (unique in ``posts``): ``score`` and ``polarity``, plus ``carry`` columns.
+    """Per post_id: ``score``, ``polarity``, ``n_matches`` and ``copies``, plus ``carry`` columns.
 
-    With ``with_matches`` also ``positive_words`` and ``negative_words``: the
-    matched tokens in text order with repeats.
+    Rows that share a post_id are copies and give one row; ``copies`` is their
+    number. With ``with_matches`` also ``positive_words`` and
+    ``negative_words``: the matched tokens in text order with repeats.
     """
-    carry = [c for c in carry if c != "post_id"]
+    carry = [c for c in carry if c not in ("post_id", "copies")]
     tokens = posts.select("post_id", *carry, F.posexplode_outer(tokenize("text")).alias("pos", "token"))
     lex = lexicon.select(F.col("word").alias("token"), "polarity")
     joined = tokens.join(lex, "token", "left")
-    pol = F.coalesce(F.col("polarity"), F.lit(0))
-    aggs = [F.any_value(c).alias(c) for c in carry]
-    aggs.append(F.sum(pol).cast("int").alias("score"))
-    aggs.append(F.count(F.col("polarity")).alias("n_matches"))
+    # Every row has one first token, or a null in its place.
+    copies = F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1))
+    aggs = [
+        copies.alias("copies"),
+        (F.coalesce(F.sum("polarity"), F.lit(0)) / copies).cast("int").alias("score"),
+        (F.count("polarity") / copies).cast("bigint").alias("n_matches"),
+    ]
     if with_matches:
         item = F.struct("pos", "token")
-        aggs.append(F.array_sort(F.collect_list(F.when(F.col("polarity") == 1, item))).alias("_pos"))
-        aggs.append(F.array_sort(F.collect_list(F.when(F.col("polarity") == -1, item))).alias("_neg"))
-    scored = joined.groupBy("post_id").agg(*aggs).withColumn("polarity", F.signum("score").cast("int"))
+        aggs.append(F.array_sort(F.collect_set(F.when(F.col("polarity") == 1, item))).alias("_pos"))
+        aggs.append(F.array_sort(F.collect_set(F.when(F.col("polarity") == -1, item))).alias("_neg"))
+    # Copies are equal in every column, so grouping by what is carried changes nothing and needs no sort.
+    scored = joined.groupBy("post_id", *carry).agg(*aggs).withColumn("polarity", F.signum("score").cast("int"))
     if with_matches:
         scored = scored.withColumn("positive_words", F.transform("_pos", lambda x: x["token"])).withColumn(
             "negative_words", F.transform("_neg", lambda x: x["token"])
@@ -110,14 +114,9 @@ def with_local_day(posts: DataFrame, shift_days: int = 0) -> DataFrame:
 
 
 def city_weekday_sentiment(posts: DataFrame, lexicon: DataFrame, shift_days: int = 0) -> DataFrame:
-    """Sum of post polarities of kept posts by city and local weekday; every row counts.
-
-    Rows are reduced to one per post_id with a copy count before scoring, so
-    each distinct post is tokenised once and repeats still count again.
-    """
+    """Sum of post polarities of kept posts by city and local weekday; every row counts, copies too."""
     kept = kept_posts(posts).where(F.col("tz_offset_min").isNotNull())
-    unique = unique_posts(kept, ["city", "utc_epoch_s", "tz_offset_min", "text"])
-    scored = score_posts(unique, lexicon, carry=["city", "utc_epoch_s", "tz_offset_min", "copies"])
+    scored = score_posts(kept, lexicon, carry=["city", "utc_epoch_s", "tz_offset_min"])
     dated = with_local_day(scored, shift_days)
     return dated.groupBy("city", "weekday").agg(
         F.sum(F.col("polarity") * F.col("copies")).cast("bigint").alias("polarity_sum")

@@ -49,8 +49,7 @@ def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str, posts: DataFrame, carry: list[str], with_matches: bool = False) -> DataFrame:
-    unique = sentiment.unique_posts(posts, sorted({*carry, "text"} - {"copies"}))
-    return sentiment.score_posts(unique, lexicon(spark, folder), carry=carry, with_matches=with_matches)
+    return sentiment.score_posts(posts, lexicon(spark, folder), carry=carry, with_matches=with_matches)
 
 
 def post_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +80,7 @@ def user_weekdays(spark: SparkSession, folder: str) -> DataFrame:
 def post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept post row (repeats included) with city, local weekday and polarity."""
     kept = sentiment.kept_posts(read_posts(spark, folder))
-    scored = _scored(spark, folder, kept, ["city", "utc_epoch_s", "tz_offset_min", "copies"])
+    scored = _scored(spark, folder, kept, ["city", "utc_epoch_s", "tz_offset_min"])
     dated = sentiment.with_local_day(scored)
     # Repeat each distinct post once per stored copy instead of joining back to the rows.
     repeated = dated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
@@ -179,6 +178,12 @@ def city_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.withColumnRenamed("n_texts", "n_posts")
 
 
+def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's text beside its lexicon score, polarity and number of matches."""
+    posts = read_posts(spark, folder)
+    return sentiment.unique_posts(posts, ["text"]).drop("copies").join(_scored(spark, folder, posts, []), "post_id")
+
+
 def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Polarity predicted by a text model for posts the word lists cannot score.
 
@@ -190,8 +195,7 @@ def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     from wanderlens.session import shared_dir
 
     shared_dir(spark)
-    scored = _scored(spark, folder, read_posts(spark, folder), ["text"])
-    predictions, _ = learned_polarity(scored, lexicon(spark, folder))
+    predictions, _ = learned_polarity(scored_texts(spark, folder), lexicon(spark, folder))
     return predictions
 
 
