@@ -113,7 +113,8 @@ def test_rows_off_the_path_count_for_the_session_only(spark):
 CITY_SCHEMA = "city_ord bigint, city string, lat double, lon double, country_code string, country string"
 
 
-def test_nearest_city_ties_go_to_lowest_city_ord_and_invalid_points_get_null(spark):
+@pytest.mark.parametrize("most_cities", [0, 1000])
+def test_nearest_city_ties_go_to_lowest_city_ord_and_invalid_points_get_null(spark, most_cities):
     cities = spark.createDataFrame(
         [(5, "B", 10.0, 10.0, "XB", "Bland"), (2, "A", 10.0, 10.0, "XA", "Aland"), (9, "Far", -60.0, 170.0, "XF", "F")],
         CITY_SCHEMA,
@@ -122,14 +123,15 @@ def test_nearest_city_ties_go_to_lowest_city_ord_and_invalid_points_get_null(spa
         [(1, 10.1, 10.1), (2, None, 1.0), (3, float("nan"), 0.0), (4, 95.0, 0.0), (5, -61.0, -179.9), (6, 0.0, 0.0)],
         "id int, lat double, lon double",
     )
-    got = {r["id"]: (r["city"], r["country"]) for r in assign_nearest_city(pts, cities).collect()}
+    got = {r["id"]: (r["city"], r["country"]) for r in assign_nearest_city(pts, cities, most_cities=most_cities).collect()}
     assert got[1] == ("A", "Aland")
     assert got[2] == got[3] == got[4] == (None, None)
     assert got[5] == ("Far", "F")
     assert got[6] == ("A", "Aland")
 
 
-def test_nearest_city_equals_brute_force_near_poles_and_antimeridian(spark):
+@pytest.mark.parametrize("most_cities", [0, 1000])
+def test_nearest_city_equals_brute_force_near_poles_and_antimeridian(spark, most_cities):
     rng = np.random.default_rng(11)
     c = np.column_stack([rng.uniform(-89.9, 89.9, 300), rng.uniform(-180, 180, 300)])
     p = np.vstack(
@@ -144,7 +146,7 @@ def test_nearest_city_equals_brute_force_near_poles_and_antimeridian(spark):
         [(i, f"c{i}", float(a), float(b), "X", "Y") for i, (a, b) in enumerate(c)], CITY_SCHEMA
     )
     pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(p)], "id int, lat double, lon double")
-    got = {r["id"]: r["city_ord"] for r in assign_nearest_city(pts, cities, with_distance=True).collect()}
+    got = {r["id"]: r["city_ord"] for r in assign_nearest_city(pts, cities, with_distance=True, most_cities=most_cities).collect()}
     for i, (a, b) in enumerate(p):
         d = [_hav(a, b, x, y) for x, y in c]
         best = min(range(len(c)), key=lambda k: (d[k], k))
@@ -159,11 +161,12 @@ def test_nearest_city_without_cities_fails(spark):
     assert "city" in NO_CITIES_MESSAGE
 
 
-def test_nearest_city_sees_files_added_to_the_table_within_a_session(spark, scratch_dir):
+@pytest.mark.parametrize("most_cities", [0, 1000])
+def test_nearest_city_sees_files_added_to_the_table_within_a_session(spark, scratch_dir, most_cities):
     cities = spark.createDataFrame([(0, "a", 0.0, 0.0, "X", "Y"), (1, "b", 50.0, 100.0, "X", "Y")], CITY_SCHEMA)
     for lat, lon, city in ((1.0, 1.0, "a"), (49.0, 101.0, "b")):
         spark.createDataFrame([(lat, lon)], "lat double, lon double").write.mode("append").parquet(scratch_dir)
-        located = assign_nearest_city(spark.read.parquet(scratch_dir), cities)
+        located = assign_nearest_city(spark.read.parquet(scratch_dir), cities, most_cities=most_cities)
         assert located.where(F.col("lat") == lat).first()["city"] == city
     assert located.count() == 2
 
@@ -268,7 +271,7 @@ def test_nearest_city_shuffle_path_equals_broadcast_path(spark):
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        large = assign_nearest_city(pts, cities, with_distance=True, max_broadcast=0).select(*cols)
+        large = assign_nearest_city(pts, cities, with_distance=True, max_broadcast=0, most_cities=0).select(*cols)
         plan = large._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         got = sorted(map(tuple, large.collect()), key=repr)

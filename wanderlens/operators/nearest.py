@@ -1,8 +1,16 @@
 """Nearest-city assignment: a nearest-neighbour join by great-circle distance.
 
 Spark has no nearest-neighbour join, and a cross join of check-ins with
-cities grows with the product of the two tables. Instead the search is pruned
-exactly with a latitude/longitude grid:
+cities grows with the product of the two tables. Instead every cell of the map
+gets the cities that can be nearest to a point in it, and each check-in takes
+the minimum over its cell's list.
+
+For city lists of up to ``citytree.MOST_CITIES`` cities, the cells and lists
+come from a tree built from the cities alone (:mod:`wanderlens.operators.citytree`):
+lists are short everywhere, and check-ins are read once and never shuffled.
+
+Longer lists are pruned as exactly with a latitude/longitude grid over the
+cells that hold check-ins:
 
 1. Each valid check-in falls in a grid cell of ``cell_deg`` degrees. The
    distinct occupied cells are few (at most 180/cell_deg x 360/cell_deg, a
@@ -32,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
+from wanderlens.operators.citytree import MOST_CITIES, cell_keys, city_lists
 from wanderlens.session import stored
 
 DEFAULT_CELL_DEG = 1.0
@@ -199,20 +208,34 @@ def assign_nearest_city(
     coarse_deg: float = DEFAULT_COARSE_DEG,
     with_distance: bool = False,
     max_broadcast: int = BROADCAST_MAX_CANDIDATES,
+    most_cities: int = MOST_CITIES,
 ) -> DataFrame:
     """Add ``city`` and ``country`` of the nearest city to every row of ``points``.
 
     Rows without a valid point get nulls. With ``with_distance`` the result
     also carries ``city_ord`` and ``distance_km``. Raises (when evaluated) if
-    there is no city with a valid point.
+    there is no city with a valid point. City lists longer than ``most_cities``
+    use the grid.
     """
     ok = valid_point(lat, lon)
+    tree = city_lists(_valid_cities(cities), most_cities)
+    if tree is not None:
+        keyed = points.withColumn("_key", F.explode(cell_keys(F.col(lat), F.col(lon), ok)))
+        joined = keyed.join(F.broadcast(tree.withColumnRenamed("key", "_key")), "_key")
+        return _with_nearest(joined, points.columns, lat, lon, with_distance)
     ci, cj = cell_of(F.col(lat), F.col(lon), cell_deg)
     keyed = points.withColumn("_ci", F.when(ok, ci)).withColumn("_cj", F.when(ok, cj))
     cells = keyed.where(F.col("_ci").isNotNull()).select(F.col("_ci").alias("ci"), F.col("_cj").alias("cj")).distinct()
     lookup = _lookup(city_candidates(cells, cities, cell_deg, coarse_deg), max_broadcast)
     lookup = lookup.withColumnRenamed("ci", "_ci").withColumnRenamed("cj", "_cj")
     joined = keyed.join(lookup, ["_ci", "_cj"], "left")
+    missing = ok & F.col("cands").isNull()
+    joined = joined.withColumn("cands", F.when(missing, F.raise_error(F.lit(NO_CITIES_MESSAGE))).otherwise(F.col("cands")))
+    return _with_nearest(joined, points.columns, lat, lon, with_distance)
+
+
+def _with_nearest(joined: DataFrame, columns: list[str], lat: str, lon: str, with_distance: bool) -> DataFrame:
+    """Each row's ``columns`` with the nearest of its candidates ``cands``; ties go to the lowest ``city_ord``."""
     best = F.array_min(
         F.transform(
             F.col("cands"),
@@ -224,9 +247,8 @@ def assign_nearest_city(
             ),
         )
     )
-    checked = F.when(ok & F.col("cands").isNull(), F.raise_error(F.lit(NO_CITIES_MESSAGE))).otherwise(best)
-    out = joined.withColumn("_best", checked)
+    out = joined.withColumn("_best", best)
     extra = [F.col("_best.city").alias("city"), F.col("_best.country").alias("country")]
     if with_distance:
         extra += [F.col("_best.city_ord").alias("city_ord"), F.col("_best.d").alias("distance_km")]
-    return out.select(*[F.col(c) for c in points.columns], *extra)
+    return out.select(*[F.col(c) for c in columns], *extra)
