@@ -215,6 +215,18 @@ def test_approx_top_cities_ranks_the_largest(spark):
     assert [r["n_rows"] for r in top] == exact[: len(top)]
 
 
+def test_top_groups_are_found_with_fewer_slots_than_groups(spark):
+    from wanderlens.operators.counts import approx_top_groups
+
+    # 20,000 places, of which twelve are common and the rest occur once or twice.
+    rows = spark.range(200_000).selectExpr("if(id % 10 < 8, id % 97 % 12, id) as n", "id")
+    places = rows.selectExpr("concat('p\"', n) as city", "if(n < 6, 'a', null) as country")
+    exact = {(r["city"], r["country"]): r["count"] for r in places.groupBy("city", "country").count().collect()}
+    top = approx_top_groups(places, ["city", "country"], 12, tracked=1024).collect()
+    assert {(r["city"], r["country"]) for r in top} == set(sorted(exact, key=exact.get)[-12:])
+    assert all(abs(r["n_rows"] - exact[r["city"], r["country"]]) <= 0.005 * 200_000 for r in top)
+
+
 def test_city_transition_rank_scores_positive_and_sum_to_one(spark):
     rows = C.city_transition_rank(spark, data_dir("sf0.001")).collect()
     assert rows and all(r["score"] > 0 for r in rows)

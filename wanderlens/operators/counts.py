@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wanderlens.operators.ranking import top_k
+
 
 def _pair(city: str = "city", country: str = "country"):
     """A (city, country) pair compared as two values; null unless both are set."""
@@ -44,3 +46,18 @@ def approx_distinct_counts(located: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct("country", rsd).cast("double").alias("countries"),
         F.approx_count_distinct(pair, rsd).cast("double").alias("cities"),
     )
+
+
+TRACKED_ITEMS = 4096
+
+
+def approx_top_groups(df: DataFrame, columns: list[str], k: int, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """About the ``k`` commonest combinations of text ``columns``: (rank, columns, n_rows), estimated.
+
+    Each task keeps a frequent-items sketch of at most ``tracked`` combinations,
+    however many there are, and the sketches are merged. With 4096, counts are
+    off by at most about 0.1% of all rows.
+    """
+    sketch = df.select(F.to_json(F.struct(*columns)).alias("item")).agg(F.expr(f"approx_top_k(item, {int(k)}, {int(tracked)})").alias("top"))
+    found = sketch.select(F.explode("top").alias("t")).select(F.from_json("t.item", ", ".join(f"`{c}` string" for c in columns)).alias("g"), F.col("t.count").alias("n_rows"))
+    return top_k(found.select("g.*", "n_rows"), [F.desc("n_rows"), *map(F.asc, columns)], k).select("rank", *columns, "n_rows")

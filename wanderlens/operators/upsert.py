@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from wanderlens.operators.dedupe import latest_per_key
 from wanderlens.operators.nearest import assign_nearest_city
-from wanderlens.streaming.store import BatchLog, Snapshots, _batch_ids
+from wanderlens.streaming.store import BatchLog, Snapshots, batch_ids
 
 LOG_SCHEMA = T.StructType(
     [
@@ -41,12 +41,12 @@ def located_schema(checkins: DataFrame) -> T.StructType:
 
 def _compacted(spark: SparkSession, store: str) -> list[int]:
     """Slices that hold the whole table as it was when they were written."""
-    return _batch_ids(spark, os.path.join(store, "compacted"), "v=")
+    return batch_ids(spark, os.path.join(store, "compacted"), "v=")
 
 
 def _next_slice(spark: SparkSession, store: str) -> int:
     """A slice number above all finished ones; an unfinished attempt's number is used again."""
-    return 1 + max([-1, *_batch_ids(spark, os.path.join(store, "log"), "v="), *_compacted(spark, store)])
+    return 1 + max([-1, *batch_ids(spark, os.path.join(store, "log"), "v="), *_compacted(spark, store)])
 
 
 def stored_rows(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
@@ -98,7 +98,7 @@ def compact(spark: SparkSession, store: str, schema: T.StructType) -> None:
 def merged_intervals(spark: SparkSession, store: str) -> DataFrame:
     """The log of merged intervals."""
     log_dir = os.path.join(store, "log")
-    ids = _batch_ids(spark, log_dir, "v=")
+    ids = batch_ids(spark, log_dir, "v=")
     if not ids:
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(*[f"{log_dir}/v={i}" for i in ids])

@@ -176,11 +176,9 @@ def checkins_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_cities(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The ``k`` cities with most check-in rows (exact counts, map-side combined, then a top-k)."""
+    """The ``k`` cities with most check-in rows, estimated by a sketch of bounded size."""
     located = located_checkins(spark, folder).where(F.col("city").isNotNull())
-    per_city = located.groupBy("city", "country").agg(F.count(F.lit(1)).alias("n_rows"))
-    ranked = top_k(per_city, [F.desc("n_rows"), F.asc("city"), F.asc("country")], k)
-    return ranked.select("rank", "city", "country", "n_rows")
+    return counts.approx_top_groups(located, ["city", "country"], k)
 
 
 def user_city_counts(spark: SparkSession, folder: str) -> DataFrame:
