@@ -14,6 +14,7 @@ from wanderlens.operators import sessions
 from wanderlens.operators.graph import pagerank
 from wanderlens.operators.upsert import merged_intervals, upsert_intervals
 from wanderlens.plans import checkins as C
+from wanderlens.plans import exports as E
 from wanderlens.plans import loading as L
 from wanderlens.plans import posts as P
 from wanderlens.plans.reference_sql import reference_sql
@@ -282,7 +283,7 @@ def test_a_long_chain_of_cells_is_one_hotspot(spark):
 def test_reference_sql_names_are_registered_reports():
     names = set(reference_sql())
     for n in names:
-        assert any(hasattr(m, n) for m in (C, L, P)), n
+        assert any(hasattr(m, n) for m in (C, E, L, P)), n
     assert duck_rows(duck(data_dir("sf0.001")), "SELECT 1 AS x")[1] == [(1,)]
     _ = sessions
 
