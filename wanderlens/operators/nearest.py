@@ -247,7 +247,8 @@ def _with_nearest(joined: DataFrame, columns: list[str], lat: str, lon: str, wit
             ),
         )
     )
-    out = joined.withColumn("_best", best)
+    # As a generated row it is computed once, however often its fields are used or filtered on.
+    out = joined.select(*[F.col(c) for c in columns], F.explode(F.array(best)).alias("_best"))
     extra = [F.col("_best.city").alias("city"), F.col("_best.country").alias("country")]
     if with_distance:
         extra += [F.col("_best.city_ord").alias("city_ord"), F.col("_best.d").alias("distance_km")]
