@@ -17,7 +17,6 @@ from wanderlens.operators.dedupe import dedupe_checkins as _dedupe_checkins
 from wanderlens.operators.nearest import assign_nearest_city
 from wanderlens.operators.overlap import most_similar
 from wanderlens.operators.paths import path_points, time_order, with_previous
-from wanderlens.operators.ranking import top_k
 from wanderlens.sources.tables import CHECKIN_COLUMNS, read_checkins, read_cities
 
 FIRST_ROWS_DEFAULT = 1000
