@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import haversine_km, valid_point
 from wanderlens.functions.temporal import local_time, ntz_epoch_seconds, weekday_name
-from wanderlens.operators import counts, encounters, sessions
+from wanderlens.operators import counts, encounters, history, publishing, sessions
 from wanderlens.operators.dedupe import dedupe_checkins as _dedupe_checkins
 from wanderlens.operators.nearest import assign_nearest_city
 from wanderlens.operators.overlap import most_similar
 from wanderlens.operators.paths import path_points, time_order, with_previous
+from wanderlens.operators.runs import numbered_runs
+from wanderlens.operators.tiles import tile_counts
+from wanderlens.session import stored
 from wanderlens.sources.tables import CHECKIN_COLUMNS, read_checkins, read_cities
 
 FIRST_ROWS_DEFAULT = 1000
@@ -439,6 +442,87 @@ def user_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.user_encounters(read_checkins(spark, folder))
 
 
+def derive_sessions(spark: SparkSession, folder: str, pause_hours: int = 6) -> DataFrame:
+    """Every check-in with a session id formed from the pauses between its user's check-ins.
+
+    A pause of more than ``pause_hours`` begins a new session. A user's sessions
+    are numbered from 0; check-ins without a time belong to none.
+    """
+    checkins = read_checkins(spark, folder)
+    order, timed, bucket = time_order()
+    path = with_previous(checkins.where(timed), ["user_id"], order, bucket, ["utc_time"])
+    starts = F.col("prev_utc_time").isNull() | (F.col("utc_time") > F.timestamp_add("HOUR", F.lit(pause_hours), F.col("prev_utc_time")))
+    numbered = numbered_runs(path, ["user_id"], order, bucket, starts, "run")
+    numbered = numbered.withColumn("session_id", F.concat_ws("_", "user_id", "run")).select(*CHECKIN_COLUMNS)
+    return numbered.unionByName(checkins.where(~timed).withColumn("session_id", F.lit(None).cast("string")))
+
+
+def user_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's unbroken runs of check-ins outside the city they check in at most.
+
+    Ties for the home city go to the first city, then country.
+    """
+    order, timed, bucket = time_order()
+    located = located_checkins(spark, folder).where("city is not null").select("user_id", "checkin_id", *order, F.struct("city", "country").alias("place"))
+    located = stored(located, "located")
+    visits = located.groupBy("user_id", "place").agg(F.count_distinct("checkin_id").alias("n"))
+    homes = visits.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "place"))["place"].alias("home"))
+    path = located.where(timed).join(homes, "user_id").withColumn("away", F.col("place") != F.col("home"))
+    path = with_previous(path, ["user_id"], order, bucket, ["away"])
+    starts = F.col("away") & ~F.coalesce("prev_away", F.lit(False))
+    trips = numbered_runs(path, ["user_id"], order, bucket, starts, "trip").where("away")
+    return (
+        trips.groupBy("user_id", "home", "trip")
+        .agg(
+            F.min(F.struct(*order)).alias("first"),
+            F.max("utc_time").alias("end_time"),
+            F.count_distinct("checkin_id").alias("n_checkins"),
+            F.collect_set("place").alias("places"),
+        )
+        .select(
+            "user_id",
+            F.col("first.seq").alias("first_seq"),
+            F.col("home.city").alias("home_city"),
+            F.col("home.country").alias("home_country"),
+            F.col("first.utc_time").alias("start_time"),
+            "end_time",
+            "n_checkins",
+            F.size("places").cast("bigint").alias("n_cities"),
+            F.size(F.array_distinct("places.country")).cast("bigint").alias("n_countries"),
+        )
+    )
+
+
+def checkin_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct check-ins and users per web map tile at zoom levels 0 to 14."""
+    return tile_counts(read_checkins(spark, folder), {"n_checkins": "checkin_id", "n_users": "user_id"})
+
+
+def checkin_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each check-in with the period in which it was the current one."""
+    columns = [c for c in CHECKIN_COLUMNS if c != "received_at"]
+    return history.versions(read_checkins(spark, folder)).select(*columns, "valid_from", "valid_to")
+
+
+def publishable_checkin_counts(spark: SparkSession, folder: str, least_users: int = publishing.LEAST_USERS) -> DataFrame:
+    """Check-ins and users by place, venue category and local month, in groups of at least ``least_users`` users.
+
+    Smaller groups are counted without their category, then by country alone;
+    what is still too small is left out (see :func:`withheld_checkins`).
+    """
+    current = assign_nearest_city(dedupe_checkins(spark, folder), read_cities(spark, folder))
+    month = F.trunc(F.to_date(local_time()), "month")
+    known = current.withColumn("month", month).where("city is not null and month is not null")
+    cells = known.groupBy("country", "city", "category", "month", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    levels = [["country", "city", "category", "month"], ["country", "city", "month"], ["country", "month"]]
+    return publishing.shared_counts(stored(cells, "cells"), levels, least_users)
+
+
+def withheld_checkins(spark: SparkSession, folder: str, published: DataFrame) -> int:
+    """How many check-ins the ``published`` counts leave out."""
+    return count_checkins(spark, folder).first()[0] - (published.agg(F.sum("n_checkins")).first()[0] or 0)
+
+
 def next_city_moves(spark: SparkSession, folder: str, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """City moves split by time: the earliest ``train_fraction`` to learn from, the rest to test on."""
     from wanderlens.session import shared_dir

@@ -5,11 +5,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderlens.functions.temporal import epoch_local_date, epoch_local_hour, weekday_name
-from wanderlens.functions.text import tokenize
+from wanderlens.functions.text import hashtags, tokenize
 from wanderlens.operators import sentiment
 from wanderlens.operators.dedupe import dedupe_posts as _dedupe_posts
 from wanderlens.operators.keywords import distinctive_tokens
@@ -184,6 +184,22 @@ def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.unique_posts(posts, ["text"]).drop("copies").join(_scored(spark, folder, posts, []), "post_id")
 
 
+def trending_hashtags(spark: SparkSession, folder: str, days: int = 7, best: int = 10) -> DataFrame:
+    """Per local day, the hashtags whose number of authors grew most against the ``days`` days before.
+
+    ``growth`` is ``days`` times the day's authors, less the authors summed over
+    the days before; ties go to the lower hashtag.
+    """
+    day = epoch_local_date("utc_epoch_s", "tz_offset_min")
+    used = read_posts(spark, folder).select(day.alias("local_date"), "screen_name", F.explode(hashtags("text")).alias("hashtag"))
+    daily = used.where("local_date is not null").groupBy("local_date", "hashtag").agg(F.count_distinct("screen_name").alias("n_authors"))
+    before = Window.partitionBy("hashtag").orderBy(F.unix_date("local_date")).rangeBetween(-days, -1)
+    daily = daily.withColumn("n_before", F.coalesce(F.sum("n_authors").over(before), F.lit(0)))
+    growing = daily.withColumn("growth", days * F.col("n_authors") - F.col("n_before")).where("growth > 0")
+    rank = F.row_number().over(Window.partitionBy("local_date").orderBy(F.desc("growth"), "hashtag"))
+    return growing.withColumn("rank", rank).where(F.col("rank") <= best).select("local_date", "rank", "hashtag", "n_authors", "n_before", "growth")
+
+
 def learned_post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Polarity predicted by a text model for posts the word lists cannot score.
 

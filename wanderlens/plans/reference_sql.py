@@ -426,6 +426,61 @@ s AS (SELECT city, token, o11 AS n_posts, 2 * (
 SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY round(score, 9) DESC, token) AS INTEGER) AS rank, token, n_posts, score
 FROM s QUALIFY rank <= 10"""
 
+DERIVE_SESSIONS_SQL = """WITH
+r AS (SELECT row_number() OVER () AS row, * FROM checkins),
+p AS (SELECT row, user_id, utc_time, seq, utc_time > lag(utc_time) OVER (PARTITION BY user_id ORDER BY utc_time, seq, row) + INTERVAL 6 HOUR AS pause
+      FROM r WHERE utc_time IS NOT NULL),
+s AS (SELECT row, user_id || '_' || CAST(count(*) FILTER (pause) OVER (PARTITION BY user_id ORDER BY utc_time, seq) AS BIGINT) AS id FROM p)
+SELECT r.* EXCLUDE (row) REPLACE (s.id AS session_id) FROM r LEFT JOIN s USING (row)"""
+
+USER_TRIPS_SQL = f"""WITH {LOCATED_CTE},
+v AS (SELECT user_id, city, country, count(DISTINCT checkin_id) AS n FROM located WHERE city IS NOT NULL GROUP BY ALL),
+h AS (SELECT user_id, city AS home_city, country AS home_country FROM v
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, city, country) = 1),
+p AS (SELECT DISTINCT user_id, checkin_id, seq, utc_time, city, country, home_city, home_country, (city, country) <> (home_city, home_country) AS away
+      FROM located JOIN h USING (user_id) WHERE city IS NOT NULL AND utc_time IS NOT NULL),
+t AS (SELECT *, count(*) FILTER (NOT away) OVER (PARTITION BY user_id ORDER BY utc_time, seq) AS trip FROM p)
+SELECT user_id, arg_min(seq, (utc_time, seq)) AS first_seq, home_city, home_country, min(utc_time) AS start_time, max(utc_time) AS end_time,
+       count(DISTINCT checkin_id) AS n_checkins, count(DISTINCT (city, country)) AS n_cities, count(DISTINCT country) AS n_countries
+FROM t WHERE away GROUP BY user_id, home_city, home_country, trip"""
+
+CHECKIN_MAP_TILES_SQL = """WITH
+p AS (SELECT checkin_id, user_id, CASE WHEN lon = 180 THEN -180 ELSE lon END AS lon, radians(lat) AS phi
+      FROM checkins WHERE NOT isnan(lat) AND NOT isnan(lon) AND abs(lat) <= 85.05 AND abs(lon) <= 180)
+SELECT CAST(z AS INTEGER) AS zoom, CAST(floor(2 ** z * (lon + 180) / 360) AS INTEGER) AS x,
+       CAST(floor(2 ** z * (1 - ln(tan(phi) + 1 / cos(phi)) / pi()) / 2) AS INTEGER) AS y,
+       count(DISTINCT checkin_id) AS n_checkins, count(DISTINCT user_id) AS n_users
+FROM p, range(15) AS zooms(z) GROUP BY ALL"""
+
+CHECKIN_HISTORY_SQL = """WITH
+s AS (SELECT * FROM checkins QUALIFY row_number() OVER (PARTITION BY checkin_id, received_at ORDER BY seq DESC) = 1),
+c AS (SELECT *, struct_pack(user_id, session_id, utc_time, tz_offset_min, lat, lon, category, subcategory) AS content FROM s),
+v AS (SELECT * FROM c WINDOW w AS (PARTITION BY checkin_id ORDER BY received_at)
+      QUALIFY lag(seq) OVER w IS NULL OR content IS DISTINCT FROM lag(content) OVER w)
+SELECT * EXCLUDE (content, received_at), received_at AS valid_from, lead(received_at) OVER (PARTITION BY checkin_id ORDER BY received_at) AS valid_to FROM v"""
+
+PUBLISHABLE_CHECKIN_COUNTS_SQL = f"""WITH {LOCATED_CTE},
+d AS (SELECT *, CAST(date_trunc('month', utc_time + to_minutes(tz_offset_min)) AS DATE) AS month FROM located
+      QUALIFY row_number() OVER (PARTITION BY checkin_id ORDER BY received_at DESC, seq DESC) = 1),
+one AS (SELECT *, count(DISTINCT user_id) OVER (PARTITION BY country, city, category, month) AS n FROM d WHERE city IS NOT NULL AND month IS NOT NULL),
+two AS (SELECT * EXCLUDE (n), count(DISTINCT user_id) OVER (PARTITION BY country, city, month) AS n FROM one WHERE n < 10),
+three AS (SELECT * EXCLUDE (n), count(DISTINCT user_id) OVER (PARTITION BY country, month) AS n FROM two WHERE n < 10),
+a AS (SELECT 1 AS level, country, city, category, month, user_id FROM one WHERE n >= 10
+      UNION ALL SELECT 2, country, city, NULL, month, user_id FROM two WHERE n >= 10
+      UNION ALL SELECT 3, country, NULL, NULL, month, user_id FROM three WHERE n >= 10)
+SELECT level, country, city, category, month, count(*) AS n_checkins, count(DISTINCT user_id) AS n_users FROM a GROUP BY ALL"""
+
+TRENDING_HASHTAGS_SQL = f"""WITH
+t AS (SELECT {_LOCAL_DATE} AS local_date, screen_name,
+             unnest(regexp_extract_all(text, '(^|[^\\p{{L}}\\p{{Nd}}_])#([\\p{{L}}\\p{{M}}\\p{{Nd}}_]+)', 2)) AS tag FROM posts),
+d AS (SELECT local_date, lower(tag) AS hashtag, count(DISTINCT screen_name) AS n_authors
+      FROM t WHERE regexp_matches(tag, '\\p{{L}}') AND local_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT d.*, coalesce((SELECT CAST(sum(e.n_authors) AS BIGINT) FROM d e
+                            WHERE e.hashtag = d.hashtag AND e.local_date BETWEEN d.local_date - 7 AND d.local_date - 1), 0) AS n_before FROM d)
+SELECT local_date, CAST(row_number() OVER (PARTITION BY local_date ORDER BY 7 * n_authors - n_before DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, n_authors, n_before, 7 * n_authors - n_before AS growth
+FROM g WHERE 7 * n_authors > n_before QUALIFY rank <= 10"""
+
 
 CHECKIN_EXPORT_REPORT_SQL = f"""WITH checkins AS (SELECT *, line_no AS seq FROM ({LOAD_CHECKINS_SQL})), {LOCATED_CTE}
 SELECT * EXCLUDE (seq, city, country, city_ord, distance_km), utc_time + to_minutes(tz_offset_min) AS local_time, city, country FROM located"""
