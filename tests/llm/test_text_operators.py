@@ -10,7 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wanderlens.llm import language, minhash, mixing, packing, personal, quality, search, simhash, toxicity
+from tests.helpers import data_dir
+from wanderlens.llm import language, minhash, mixing, packing, personal, quality, queries, search, simhash, toxicity
 from wanderlens.llm.features import bounded_sample, labelled_sample
 from wanderlens.llm.tokens import token_ids
 
@@ -283,6 +284,35 @@ def test_language_of_unseen_texts(spark, empty):
     assert asked.select(language.language_column(none, "text").alias("got")).where("got.lang != 'und'").count() == 0
 
 
+def test_unseen_words_are_covered_by_ngrams():
+    known = ["word", " wo", "rd", "r", " "]
+    rows = [{k: i for i, k in enumerate(known) if (len(k) if i else 0) == size} for size in range(language.LONGEST_NGRAM + 1)]
+    model = language.LanguageModel(["a"], rows, np.zeros((5, 1)))
+    assert model.cover("word") == [0]
+    # " wo", "rd" and the last space; then "x" is in no n-gram.
+    assert [known[i] for i in model.cover("word" * 2)] == [" wo", "rd", "rd", " "]
+    assert [known[i] for i in model.cover("xr")] == [" ", "r", " "]
+
+
+def test_a_rare_language_keeps_its_vocabulary(spark):
+    # Made-up languages without common letters; the second has two texts only.
+    rows = [(i, " ".join(random.Random(i).choices(["abc", "acb", "bac", "bca", "cab", "cba"], k=40)), "often") for i in range(100)]
+    rows += [(200 + i, "xyz zyx xyz", "rare") for i in range(2)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit(df, most_words=4, most_ngrams=6)
+    assert {"xyz", "zyx"} < set(model.rows[0])
+    # One long run of letters, as in scripts without spaces: all of it counts, not its end alone.
+    identify = language.identifier(model)()
+    assert identify("zyxxyzzyxyzxab")[0] == "rare" and identify("abcbacxbacabcab")[0] == "often"
+
+
+def test_language_accuracy_on_held_out_documents(spark):
+    folder = data_dir("sf0.01")
+    found = queries.document_languages(spark, folder).join(queries.table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
+    found = found.where("held_out and lang is not null and lang_pred != 'und'").selectExpr("avg(int(lang = lang_pred)) as right", "count(*) as n").first()
+    assert found["n"] > 100 and found["right"] > 0.98
+
+
 def test_toxicity_finds_documents_and_sentences(spark, docs):
     # Made-up insults for the test.
     rng = random.Random(10)

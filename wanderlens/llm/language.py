@@ -37,18 +37,23 @@ class LanguageModel:
     rows: list[dict[str, int]]
     logs: np.ndarray
 
-    def row(self, word: str) -> int:
-        """The row that scores a word: its own if it is known, else that of its longest known n-gram, the last of several."""
+    def cover(self, word: str) -> list[int]:
+        """The rows that score a word: its own if it is known, else those of known n-grams laid end to end.
+
+        Each place takes the longest n-gram known there; a character that is
+        in none is passed over.
+        """
         known = self.rows[0].get(word)
         if known is not None:
-            return known
-        marked = f" {word} "
-        for n in range(min(LONGEST_NGRAM, len(marked)), 0, -1):
-            table = self.rows[n]
-            for end in range(len(marked), n - 1, -1):
-                if (found := table.get(marked[end - n : end])) is not None:
-                    return found
-        return -1
+            return [known]
+        marked, at, found = f" {word} ", 0, []
+        while at < len(marked):
+            for n in range(min(LONGEST_NGRAM, len(marked) - at), 0, -1):
+                if (row := self.rows[n].get(marked[at : at + n])) is not None:
+                    found.append(row)
+                    break
+            at += n
+        return found
 
 
 # A word, and every character n-gram of it between spaces, with the n-gram's length (0: the word).
@@ -61,27 +66,39 @@ explode(concat(
 """
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = TRAIN_DOCS) -> LanguageModel:
+def fit(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    sample: int = TRAIN_DOCS,
+    sample_chars: int = TRAIN_CHARS,
+    most_words: int = MOST_WORDS,
+    most_ngrams: int = MOST_NGRAMS,
+) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled documents (null labels and texts are skipped).
 
-    At most about ``sample`` documents and 2 million characters of each
+    At most about ``sample`` documents and ``sample_chars`` characters of each
     language are counted, whole texts, chosen by a hash of their ids. The model
-    keeps the 50,000 most frequent words and 20,000 n-grams of each length.
+    keeps ``most_words`` words and ``most_ngrams`` n-grams of each length: those
+    with the largest share in any one language, so that a language with few
+    texts keeps its vocabulary.
     """
-    texts = bounded_sample(docs, F.col(f"`{lang_col}`").cast("string"), id_col, text_col, sample, TRAIN_CHARS)
+    texts = bounded_sample(docs, F.col(f"`{lang_col}`").cast("string"), id_col, text_col, sample, sample_chars)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     counts = texts.select(F.col("group").alias("lang"), F.explode(words).alias("item")).groupBy("item", "lang").agg(F.count(F.lit(1)).alias("n"))
     items = counts.select("lang", "n", F.expr(ITEMS).alias("x")).groupBy("x", "lang").agg(F.sum("n").alias("n"))
-    items = items.groupBy("x").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("of_lang"))
-    items = stored(items.select("x.size", "x.item", "n", "of_lang"), "language-items")
+    items = items.groupBy("x").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("of_lang"))
+    items = stored(items.select("x.size", "x.item", "of_lang"), "language-items")
     totals = items.select("size", F.explode("of_lang")).groupBy("size", "key").agg(F.sum("value").alias("n")).collect()
     languages = sorted({r["key"] for r in totals})
     rows: list[dict[str, int]] = []
     logs = [np.zeros((0, len(languages)))]
     for size in range(LONGEST_NGRAM + 1):
-        most = MOST_NGRAMS if size else MOST_WORDS
-        top = items.where(F.col("size") == size).orderBy(F.desc("n"), "item").limit(most).collect()
         of_lang = {r["key"]: r["n"] for r in totals if r["size"] == size}
+        shares = [F.coalesce(F.col("of_lang")[lang], F.lit(0)) / n for lang, n in of_lang.items()]
+        share = F.array_max(F.array(F.lit(0.0), *shares))
+        top = items.where(F.col("size") == size).orderBy(share.desc(), "item").limit(most_ngrams if size else most_words).collect()
         total = np.array([of_lang.get(lang, 0) for lang in languages], float)
         counted = np.array([[r["of_lang"].get(lang, 0) for lang in languages] for r in top], float).reshape(len(top), len(languages))
         start = sum(map(len, rows))
@@ -94,7 +111,7 @@ def identifier(model: LanguageModel):
     """A function from a text to (language, score)."""
 
     def make():
-        tokens = Remembered(lambda token: tuple(row for w in LETTERS.findall(token.lower()) if (row := model.row(w)) >= 0))
+        tokens = Remembered(lambda token: tuple(row for w in LETTERS.findall(token.lower()) for row in model.cover(w)))
 
         def identify(text: str | None) -> tuple[str, float]:
             text = text or ""
