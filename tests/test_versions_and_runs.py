@@ -1,6 +1,7 @@
 """Check-in versions added in batches, runs along paths, map tiles, publishable counts and hashtags."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -89,3 +90,13 @@ def test_hashtags_of_made_up_posts(spark):
     posts = ["#Oslo and #CAFÉ_2 #2023 a#b ##c #d#e", "é#f (#g)! #_ #हिन्दी", "", None]
     found = [r[0] for r in spark.createDataFrame([(p,) for p in posts], "text string").select(hashtags("text")).collect()]
     assert found == [["oslo", "café_2", "c", "d"], ["g", "हिन्दी"], [], None]
+
+
+def test_the_path_of_a_busy_user_is_spread_over_hours(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = C.user_trips(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    windows = re.findall(r"Window \[.*\], \[user_id#\d+, \w+#\d+L?\], \[.*?Exchange hashpartitioning\((.*?), \d+\)", plan, re.S)
+    assert windows and all(len(keys.split(", ")) == 2 for keys in windows)

@@ -466,11 +466,13 @@ def user_trips(spark: SparkSession, folder: str) -> DataFrame:
     located = located_checkins(spark, folder).where("city is not null").select("user_id", "checkin_id", *order, F.struct("city", "country").alias("place"))
     located = stored(located, "located")
     visits = located.groupBy("user_id", "place").agg(F.count_distinct("checkin_id").alias("n"))
-    homes = visits.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "place"))["place"].alias("home"))
-    path = located.where(timed).join(homes, "user_id").withColumn("away", F.col("place") != F.col("home"))
-    path = with_previous(path, ["user_id"], order, bucket, ["away"])
+    # Stored, so that Spark knows its size: it is broadcast if small, and else the join can split a very busy user.
+    homes = stored(visits.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "place"))["place"].alias("home")), "homes")
+    path = located.where(timed).join(homes, "user_id").withColumn("away", F.col("place") != F.col("home")).withColumn("hour", bucket)
+    # A join on the user leaves all their rows in one task; the path goes on by the hour.
+    path = with_previous(path.repartition("user_id", "hour"), ["user_id"], order, F.col("hour"), ["away"])
     starts = F.col("away") & ~F.coalesce("prev_away", F.lit(False))
-    trips = numbered_runs(path, ["user_id"], order, bucket, starts, "trip").where("away")
+    trips = numbered_runs(path, ["user_id"], order, F.col("hour"), starts, "trip").where("away")
     return (
         trips.groupBy("user_id", "home", "trip")
         .agg(
