@@ -71,3 +71,18 @@ def test_one_graph_is_ranked_as_before(spark):
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 3.0)], "src string, dst string, weight double")
     scores = {r["node"]: r["score"] for r in pagerank(edges).collect()}
     assert abs(sum(scores.values()) - 1) < 1e-12 and scores["c"] > scores["b"] > scores["a"]
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, (i * 7 + 1) % 50, 1.0) for i in range(40)], "src long, dst long, weight double")
+    plans, checkpoint = [], type(edges).checkpoint
+
+    def noted(df, *args):
+        done = checkpoint(df, *args)
+        if "x" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(type(edges), "checkpoint", noted)
+    assert abs(sum(r["score"] for r in pagerank(edges).collect()) - 1) < 1e-12
+    assert plans and not any("Broadcast" in plan for plan in plans)

@@ -38,47 +38,45 @@ def pagerank(
     """
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint()
+    # Short numbers stand for the nodes in every step; the checkpoint fixes them.
+    nodes = nodes.select(F.monotonically_increasing_id().alias("id"), "node", graph_of(F.col("node")).alias("graph")).checkpoint()
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    per_graph = nodes.groupBy(graph_of(F.col("node")).alias("graph")).agg(F.count(F.lit(1)).alias("n"))
-    based = nodes.withColumn("graph", graph_of(F.col("node"))).join(per_graph, "graph")
-    based = based.select("node", (F.lit(1.0) / F.col("n")).alias("share")).checkpoint()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    trans = (
-        edges.groupBy("src", "dst")
-        .agg(F.sum("weight").alias("w"))
-        .join(out_w, "src")
-        .join(based.withColumnRenamed("node", "dst"), "dst")
-        .select("src", "dst", (F.col("w") / F.col("w_out") * F.lit(damping)).alias("p"), (F.lit(1 - damping) * F.col("share")).alias("base"))
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    per_graph = nodes.groupBy("graph").agg(F.count(F.lit(1)).alias("n"))
+    nodes = nodes.join(per_graph, "graph").select("id", "node", "graph", (F.lit(1.0) / F.col("n")).alias("share")).checkpoint()
+    # Every node also has a move of weight 0 to itself, which brings in its jump share: so each step yields all nodes.
+    stays = nodes.select(F.col("id").alias("from"), F.col("id").alias("to"), F.lit(0.0).alias("weight"), (F.lit(1 - damping) * F.col("share")).alias("base"))
+    moves = (
+        edges.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("from")), "src")
+        .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst")
+        .select("from", "to", "weight", F.lit(0.0).alias("base"))
+        .unionByName(stays)
+        .groupBy("from", "to")
+        .agg(F.sum("weight").alias("w"), F.sum("base").alias("base"))
         .checkpoint()
     )
-    # Broadcasting the rank vector (for graphs of at most ``broadcast_max_nodes``
-    # nodes) saves the join shuffle but costs a separate job per step; measured
-    # slower on small graphs, so it is off unless asked for.
-    small = n <= broadcast_max_nodes
-    hint = F.broadcast if small else (lambda df: df)
-    # Nodes nobody moves into keep the jump share alone at every step.
-    sources = based.join(trans.select(F.col("dst").alias("node")).distinct(), "node", "left_anti")
-    sources = sources.select("node", (F.lit(1 - damping) * F.col("share")).alias("x")).checkpoint()
-    x = based.withColumnRenamed("share", "x")
+    out_w = moves.groupBy("from").agg(F.sum("w").alias("w_out"))
+    chance = F.coalesce(F.try_divide("w", "w_out"), F.lit(0.0))
+    trans = moves.join(out_w, "from").select("from", "to", (chance * F.lit(damping)).alias("p"), "base").checkpoint()
+    # A broadcast passes the rank vector through the driver at every step, so only graphs of
+    # at most ``broadcast_max_nodes`` nodes get one, if asked for; it was slower on small graphs too.
+    hint = F.broadcast if n <= broadcast_max_nodes else (lambda df: df.hint("shuffle_hash"))
+    x = nodes.select("id", F.col("share").alias("x"))
     it = 0
     while it < max_iter:
         prev = x
         for _ in range(steps_per_checkpoint):
-            flow = trans.join(hint(x.withColumnRenamed("node", "src")), "src").groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("p") * F.col("x")).alias("flow"), F.max("base").alias("base")
-            )
-            x = flow.select("node", (F.col("base") + F.col("flow")).alias("x")).unionByName(sources)
+            flow = trans.join(hint(x.withColumnRenamed("id", "from")), "from")
+            x = flow.groupBy(F.col("to").alias("id")).agg(F.sum(F.col("base") + F.col("p") * F.col("x")).alias("x"))
             it += 1
         x = x.checkpoint()
-        moved = x.join(prev.withColumnRenamed("x", "_old"), "node").groupBy(graph_of(F.col("node")).alias("graph"))
+        moved = nodes.join(hint(x), "id").join(hint(prev.withColumnRenamed("x", "_old")), "id").groupBy("graph")
         delta = moved.agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("d")).agg(F.max("d")).first()[0]
         if delta < tol:
             break
     else:
         raise RuntimeError(f"PageRank still moved by {delta} after {it} steps; raise max_iter or tol")
-    ranked = x.withColumn("graph", graph_of(F.col("node")))
+    ranked = nodes.join(hint(x), "id")
     total = ranked.groupBy("graph").agg(F.sum("x").alias("t"))
     return ranked.join(total, "graph").select("node", (F.col("x") / F.col("t")).alias("score"))
