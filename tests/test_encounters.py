@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import haversine_km
 from wanderlens.functions.temporal import ntz_epoch_seconds
+from wanderlens.operators import encounters
 from wanderlens.operators.encounters import user_encounters
 
 SCHEMA = "user_id string, checkin_id string, utc_time timestamp_ntz, lat double, lon double"
@@ -59,3 +60,18 @@ def test_limits_are_inclusive(spark):
     assert user_encounters(two, near_km=apart).count() == 1
     assert user_encounters(two, near_km=apart * (1 - 1e-12)).count() == 0
     assert user_encounters(two.limit(0)).count() == 0
+
+
+def test_packs_are_copied_to_few_cells(spark, monkeypatch):
+    copies, touched = [], encounters._touched_cells
+
+    def counted(packs, *args):
+        cells = touched(packs, *args)
+        copies.append(cells.count() / packs.count())
+        return cells
+
+    monkeypatch.setattr(encounters, "_touched_cells", counted)
+    rng = random.Random(5)
+    rows = [(f"u{i}", str(i), START + dt.timedelta(seconds=rng.randrange(10**7)), rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(3000)]
+    assert user_encounters(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert len(copies) == 1 and copies[0] < 3.5

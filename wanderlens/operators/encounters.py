@@ -7,8 +7,9 @@ A join on nearness in space and time, made an equi-join by cells:
 2. Cells are bands of latitude cut into columns at least ``CELL_KM`` wide, with
    fewer columns near the poles, times a stretch of hours. Each pack stays in
    its own cell on one side of the join; on the other side it is also copied to
-   the cells that its surroundings touch. So every pair of packs within reach
-   meets once, across cell borders, midnight, the antimeridian and the poles.
+   those cells its surroundings touch that come after its own. So every pair of
+   packs within reach meets once, in the later of their two cells, across cell
+   borders, midnight, the antimeridian and the poles.
 3. Cells with many packs are split: one side is dealt over several parts, the
    other copied to each, so a crowded place is spread over many tasks.
 """
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from wanderlens.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
 from wanderlens.functions.temporal import ntz_epoch_seconds
+from wanderlens.session import stored
 
 NEAR_KM = 1.0
 NEAR_MINUTES = 60
-CELL_KM = 2.0
+CELL_KM = 3.0
 CROWDED_PACKS = 2000
 CELL = ["band", "col", "slot"]
 
@@ -54,7 +56,7 @@ def _packs(checkins: DataFrame, height: float, stretch: int) -> DataFrame:
 
 
 def _touched_cells(packs: DataFrame, near_km: float, near_s: int, height: float, stretch: int) -> DataFrame:
-    """Packs, once for every cell that holds a place and time within reach of their box."""
+    """Packs, once for their own cell and every later one that holds a place and time within reach of their box."""
     reach = math.degrees(near_km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-9
     top = math.ceil(180 / height)
     bands = f"sequence(greatest(int(floor((low_lat - {reach!r}D + 90) / {height!r}D)), 0), least(int(floor((high_lat + {reach!r}D + 90) / {height!r}D)), {top}))"
@@ -63,7 +65,8 @@ def _touched_cells(packs: DataFrame, near_km: float, near_s: int, height: float,
     side = f"if({around_pole}, 360D, degrees(asin(least({sine}, 1D))) + 1e-9D)"
     slots = f"sequence(floor((low_s - {near_s}) / {stretch}), floor((high_s + {near_s}) / {stretch}))"
     return (
-        packs.withColumn("side", F.expr(side))
+        packs.withColumn("own", F.struct(*CELL))
+        .withColumn("side", F.expr(side))
         .withColumn("band", F.explode(F.expr(bands)))
         .withColumn("cols", F.expr(_columns_in_band("band", height)))
         .withColumn("from", F.expr("int(floor((low_turn - side + 180) * cols / 360))"))
@@ -71,7 +74,8 @@ def _touched_cells(packs: DataFrame, near_km: float, near_s: int, height: float,
         .withColumn("col", F.explode(F.expr("sequence(from, least(to, from + cols - 1))")))
         .withColumn("col", F.expr("pmod(col, cols)"))
         .withColumn("slot", F.explode(F.expr(slots)))
-        .select("user_id", *CELL, "points")
+        .where(F.struct(*CELL) >= F.col("own"))
+        .select("user_id", *CELL, "points", (F.struct(*CELL) == F.col("own")).alias("at_home"))
     )
 
 
@@ -86,19 +90,24 @@ def user_encounters(
     """
     height = math.degrees(max(CELL_KM, near_km) / EARTH_RADIUS_KM)
     near_s = near_minutes * 60
-    stretch = 2 * max(near_s, 60)
+    stretch = 3 * max(near_s, 60)
     packs = _packs(checkins, height, stretch)
     parts = packs.groupBy(*CELL).count().where(F.col("count") > crowded)
-    parts = parts.select(*CELL, F.ceil(F.col("count") / crowded).cast("int").alias("parts"))
+    # Stored, so that Spark knows how few they are and leaves the packs in place to look them up.
+    parts = stored(parts.select(*CELL, F.ceil(F.col("count") / crowded).cast("int").alias("parts")), "crowded")
     cut = F.coalesce("parts", F.lit(1))
     home = packs.join(parts, CELL, "left").withColumn("part", F.pmod(F.hash("user_id", "minute"), cut))
-    home = home.select(*CELL, "part", F.col("user_id").alias("user_a"), F.col("points").alias("points_a"))
+    home = home.select(*CELL, "part", F.col("user_id").alias("home_user"), F.col("points").alias("home_points"))
     away = _touched_cells(packs, near_km, near_s, height, stretch).join(parts, CELL, "left")
     away = away.withColumn("part", F.explode(F.sequence(F.lit(0), cut - 1)))
-    away = away.select(*CELL, "part", F.col("user_id").alias("user_b"), F.col("points").alias("points_b"))
+    away = away.select(*CELL, "part", "at_home", F.col("user_id").alias("away_user"), F.col("points").alias("away_points"))
+    ordered = F.col("home_user") < F.col("away_user")
+    sides = {"user_a": ("home_user", "away_user"), "user_b": ("away_user", "home_user"), "points_a": ("home_points", "away_points"), "points_b": ("away_points", "home_points")}
     met = (
         home.join(away, [*CELL, "part"])
-        .where(F.col("user_a") < F.col("user_b"))
+        # Packs of one cell meet both ways round.
+        .where(ordered | (~F.col("at_home") & (F.col("home_user") > F.col("away_user"))))
+        .select(*[F.when(ordered, F.col(one)).otherwise(F.col(other)).alias(side) for side, (one, other) in sides.items()])
         .select("user_a", "user_b", "points_b", F.explode("points_a").alias("a"))
         .select("user_a", "user_b", "a", F.explode("points_b").alias("b"))
         .where(F.abs(F.col("a.s") - F.col("b.s")) <= near_s)
